@@ -19,7 +19,7 @@ from enrichkit.operators.joins import left_enrich
 from enrichkit.operators.ranking import top_k_distinct_per_group
 from enrichkit.plans.layout import PROFILE_COLUMNS, SECRET_COLUMNS
 from enrichkit.plans.profiles import PROFILE_ROWS_CTE, customer_profiles, profile_upsert
-from enrichkit.plans.raw_files import amount_totals_from_files
+from enrichkit.plans.raw_files import AMOUNT_TOTALS_FROM_FILES_SQL, amount_totals_from_files
 from enrichkit.plans.spend import AMOUNT_TOTALS_SQL, amount_totals
 from enrichkit.plans.visits import site_counts
 from enrichkit.sources.snapshot import write_snapshot
@@ -216,3 +216,7 @@ SELECT regexp_replace(cur.username, '[0-9]', '', 'g') AS username, cur.username
        {', '.join('cur.' + c for c in OTHER_COLUMNS)}, totals.total
 FROM cur LEFT JOIN totals ON regexp_replace(cur.username, '[0-9]', '', 'g') = totals.username
 """
+
+# Same as the final table, with totals from the good lines of the raw files.
+CUSTOMER_END_TO_END_RAW_FILES_SQL = FINAL_CUSTOMERS_SQL.replace(
+    f"totals AS ({AMOUNT_TOTALS_SQL})", f"totals AS ({AMOUNT_TOTALS_FROM_FILES_SQL})")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrichkit.functions.json_text import CORRUPT, object_shaped, parse_strict
-from enrichkit.functions.timeparse import parse_utc_seconds
+from enrichkit.functions.timeparse import ISO_Z, SPACED, parse_utc_seconds
 from enrichkit.operators.aggregates import sum_by_key
 from enrichkit.functions.numeric import truncate_to_int
 from enrichkit.sources.tables import TRANSACTION_FILES, read_table
@@ -133,3 +133,75 @@ def validate_transaction_files_job(spark, folder):
 
 def amount_totals_from_files_job(spark, folder):
     return amount_totals_from_files(_lines(spark, folder))
+
+
+# ---- reference SQL (DuckDB) over the input tables, used by the tests -------
+
+def _field_sql(i: int) -> str:
+    raw = f"regexp_extract(line, '{CSV_LINE}', {i})"
+    unq = (f"CASE WHEN starts_with({raw}, '\"') "
+           f"THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END")
+    return f"nullif({unq}, '')"
+
+
+def _classified_cte() -> str:
+    csv_vals = ", ".join(f"{_field_sql(i + 1)} AS c_{f}" for i, f in enumerate(FIELDS))
+    json_vals = ", ".join(f"CASE WHEN j_ok THEN nullif(CAST(line AS JSON)->>'$.{f}', '') END AS j_{f}"
+                          for f in FIELDS)
+    pick = ", ".join(f"CASE WHEN is_csv THEN c_{f} ELSE j_{f} END AS v_{f}" for f in FIELDS)
+    return f"""
+base AS (
+  SELECT file_key, line_no, line, lower(file_key) LIKE '%.csv' AS is_csv FROM transaction_files
+  WHERE NOT (lower(file_key) LIKE '%.csv' AND line_no = 1)),
+shaped AS (
+  SELECT *, coalesce(NOT is_csv AND json_valid(line)
+                     AND regexp_full_match(line, '\\s*\\{{[\\s\\S]*\\}}\\s*'), false) AS j_ok
+  FROM base),
+vals AS (
+  SELECT *, CASE WHEN is_csv THEN regexp_full_match(line, '{CSV_LINE}') ELSE j_ok END AS shape_ok,
+         {csv_vals}, {json_vals}
+  FROM shaped),
+typed AS (
+  SELECT *, {pick} FROM vals),
+conv AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(v_txn_id, '{WHOLE[1:-1]}') THEN TRY_CAST(v_txn_id AS BIGINT) END AS txn_id,
+    CASE WHEN regexp_full_match(v_amount, '{MONEY[1:-1]}') THEN TRY_CAST(v_amount AS DECIMAL(18,2)) END AS amount,
+    coalesce(try_strptime(v_txn_time, '%Y-%m-%dT%H:%M:%SZ'), try_strptime(v_txn_time, '%Y-%m-%d %H:%M:%S'))
+      AS ts
+  FROM typed),
+classified AS (
+  SELECT file_key, line_no, line, txn_id, v_username AS username, amount, ts AS txn_time,
+    CASE WHEN NOT regexp_matches(line, '\\S') THEN 'empty'
+         WHEN NOT shape_ok THEN 'malformed'
+         WHEN txn_id IS NULL THEN 'bad_txn_id'
+         WHEN v_amount IS NOT NULL AND amount IS NULL THEN 'bad_amount'
+         WHEN v_txn_time IS NOT NULL AND (ts IS NULL OR NOT (regexp_full_match(v_txn_time, '{ISO_Z[1:-1]}')
+              OR regexp_full_match(v_txn_time, '{SPACED[1:-1]}'))) THEN 'bad_time'
+    END AS reason
+  FROM conv)
+"""
+
+
+CLASSIFIED_LINES_CTE = _classified_cte()
+
+INGEST_TRANSACTION_FILES_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE}
+SELECT file_key, line_no, txn_id, username, amount, txn_time FROM classified WHERE reason IS NULL
+"""
+
+VALIDATE_TRANSACTION_FILES_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE}
+SELECT file_key, line_no, reason, line FROM classified WHERE reason IS NOT NULL
+"""
+
+_WRAP = ("CAST(CASE WHEN (((w % 4294967296) + 4294967296) % 4294967296) >= 2147483648 "
+         "THEN (((w % 4294967296) + 4294967296) % 4294967296) - 4294967296 "
+         "ELSE (((w % 4294967296) + 4294967296) % 4294967296) END AS INTEGER)")
+
+AMOUNT_TOTALS_FROM_FILES_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE}
+SELECT username, {_WRAP} AS total
+FROM (SELECT username, CAST(trunc(sum(amount)) AS HUGEINT) AS w FROM classified
+      WHERE reason IS NULL GROUP BY username)
+"""
