@@ -44,7 +44,9 @@ def _pairs(items):
     return ("__obj__", items)
 
 
-_DECODER = json.JSONDecoder(parse_int=lambda s: _INT, parse_float=lambda s: _NUM,
+def _decoder() -> json.JSONDecoder:
+    """A strict decoder that keeps every key and tells integers from other numbers."""
+    return json.JSONDecoder(parse_int=lambda s: _INT, parse_float=lambda s: _NUM,
                             parse_constant=_reject_constant, object_pairs_hook=_pairs)
 
 
@@ -72,10 +74,10 @@ def _walk(value, path: str, out: Counter) -> None:
             out[(p, "null")] += 1
 
 
-def document_paths(text: str) -> Counter | None:
+def document_paths(text: str, decoder: json.JSONDecoder | None = None) -> Counter | None:
     """(path, type) occurrence counts of one document; None unless it is one JSON object."""
     try:
-        doc = _DECODER.decode(text)
+        doc = (decoder or _decoder()).decode(text)
     except (ValueError, RecursionError):
         return None
     if not (isinstance(doc, tuple) and doc[0] == "__obj__"):
@@ -86,10 +88,11 @@ def document_paths(text: str) -> Counter | None:
 
 
 def _survey_batches(batches):
+    decoder = _decoder()
     for pdf in batches:
         ids, paths, types, ns = [], [], [], []
         for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
-            counts = document_paths(text) if isinstance(text, str) else None
+            counts = document_paths(text, decoder) if isinstance(text, str) else None
             if not counts:
                 continue
             for (p, t), n in counts.items():
@@ -97,8 +100,11 @@ def _survey_batches(batches):
                 paths.append(p)
                 types.append(t)
                 ns.append(n)
-        yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "path": paths,
-                            "json_type": types, "n": pd.Series(ns, dtype="int64")})
+        if ids:
+            yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"),
+                                "path": pd.Series(paths, dtype="object"),
+                                "json_type": pd.Series(types, dtype="object"),
+                                "n": pd.Series(ns, dtype="int64")})
 
 
 def json_path_survey(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
