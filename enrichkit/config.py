@@ -27,3 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/enrichkit/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files,
+    not from the start of the job) and, unlike an eager ``checkpoint()``,
+    computes the plan only once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

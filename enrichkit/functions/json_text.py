@@ -37,9 +37,16 @@ def parse_strict(col, schema: T.StructType) -> Column:
     return F.from_json(as_col(col), with_corrupt(schema), STRICT)
 
 
+JSON_SPACE = " \t\n\r"
+
+
 def object_shaped(col) -> Column:
-    """The text starts with ``{`` and ends with ``}`` (outer white space aside)."""
-    return as_col(col).rlike(r"^\s*\{[\s\S]*\}\s*$")
+    """The text starts with ``{`` and ends with ``}`` (outer JSON white space aside).
+
+    Only the two ends are looked at, so the cost does not grow with the body.
+    """
+    trimmed = F.btrim(as_col(col), F.lit(JSON_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def parsed_ok(parsed: Column, text) -> Column:

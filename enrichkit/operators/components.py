@@ -3,9 +3,9 @@
 Labels start as the node itself; every round each node takes the smallest
 label among itself and its neighbours, then jumps to its label's label
 (pointer jumping), which roughly halves the remaining distance each round.
-Rounds end when no label changes.  Each round's labels are checkpointed to
-the session's checkpoint folder so lineage stays one round deep and a lost
-executor only recomputes one round.  Only a count of changed labels per
+Rounds end when no label changes.  Each round's labels are written to the
+session's checkpoint folder and read back, so lineage stays one round deep
+and a lost executor only recomputes one round.  Only a count of changed labels per
 round reaches the driver.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichkit.config import materialize
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -27,23 +29,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                   & (F.col("src") != F.col("dst")))
-           .distinct()
-           .checkpoint(eager=True))
+           .distinct())
+    sym = materialize(sym, "components-edges")
     labels = (nodes.select("node").where(F.col("node").isNotNull()).distinct()
-              .select("node", F.col("node").alias("label"))
-              .checkpoint(eager=True))
+              .select("node", F.col("node").alias("label")))
+    labels = materialize(labels, "components-labels")
     for _ in range(max_rounds):
         seen = sym.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
         best = seen.groupBy("src").agg(F.min("nl").alias("nl"))
         stepped = (labels.join(best, labels["node"] == best["src"], "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nl", "label")).alias("label")))
         hop = stepped.select(F.col("node").alias("via"), F.col("label").alias("vl"))
         jumped = (stepped.join(hop, stepped["label"] == hop["via"], "left")
-                  .select("node", F.least("label", F.coalesce("vl", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+                  .select("node", "old", F.least("label", F.coalesce("vl", "label")).alias("label")))
+        jumped = materialize(jumped, "components-labels")
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -85,17 +85,22 @@ def user_activity_summary(visits: DataFrame, purchases: DataFrame) -> DataFrame:
         F.greatest("v_last", "p_last").alias("last_seen"))
 
 
-def approx_active_users(visits: DataFrame, purchases: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: HyperLogLog++ estimates of distinct visitors and buyers.
+def approx_active_users(visits: DataFrame, purchases: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One row: HyperLogLog estimates of distinct visitors and buyers.
 
-    Both tables feed one aggregate (tagged by source), so no join is needed;
-    ``rsd=0.005`` keeps each estimate well inside a 2% error.
+    Both tables feed one aggregate (tagged by source), so no join is needed.
+    DataSketches HLL sketches (``hll_sketch_agg``) are built per partition
+    and merged; ``lg_k=16`` gives a relative standard error near 0.4%, well
+    inside a 2% error.
     """
     both = (visits.select(F.lit(True).alias("v"), "username")
             .unionByName(purchases.select(F.lit(False).alias("v"), "username")))
-    return both.agg(
-        F.approx_count_distinct(F.when(F.col("v"), F.col("username")), rsd).cast("double").alias("visitors"),
-        F.approx_count_distinct(F.when(~F.col("v"), F.col("username")), rsd).cast("double").alias("buyers"))
+
+    def estimate(which):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(which, F.col("username")), lg_k))
+
+    return both.agg(estimate(F.col("v")).cast("double").alias("visitors"),
+                    estimate(~F.col("v")).cast("double").alias("buyers"))
 
 
 def unmatched_transaction_users_job(spark, folder):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrichkit.config import materialize
 from enrichkit.functions.json_text import CORRUPT, object_shaped, parse_strict
 from enrichkit.functions.keys import strip_digits
 from enrichkit.operators.components import connected_components
@@ -34,33 +35,40 @@ def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFra
     The typed parse handles well-formed documents in one pass.  Only when it
     rejects a body (a field of unexpected shape, or invalid JSON) is the body
     parsed again with the root fields as raw text, and each element on its
-    own, so one odd element cannot void a whole document.
+    own, so one odd element cannot void a whole document.  The steps are
+    successive projections so each parse runs once per body, and a one-row
+    generator at the end keeps later filters on ``valid`` from being pushed
+    back into (and repeating) the parsing.
     """
     keep = list(keep if keep is not None else ["response_id"])
-    typed = responses.select(*keep, "body", parse_strict("body", DOCUMENT_SCHEMA).alias("_t"))
+    typed = responses.select(*keep, "body", object_shaped("body").alias("_shape"),
+                             parse_strict("body", DOCUMENT_SCHEMA).alias("_t"))
     t_ok = F.col("_t").isNotNull() & F.col(f"_t.{CORRUPT}").isNull()
-    with_root = typed.select(
-        *keep, "body", "_t", t_ok.alias("_t_ok"),
-        F.when(~t_ok, parse_strict("body", ROOT_SCHEMA)).alias("_r"))
+    checked = typed.select(*keep, "_shape", "_t", t_ok.alias("_t_ok"),
+                           F.when(~t_ok, parse_strict("body", ROOT_SCHEMA)).alias("_r"))
     r_ok = F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT}").isNull()
-    valid = object_shaped("body") & (F.col("_t_ok") | r_ok)
-    raw_elems = F.from_json(F.col("_r.results"), T.ArrayType(T.StringType()))
-    fallback = F.transform(raw_elems, lambda e: F.from_json(e, ELEMENT_SCHEMA))
+    raw = checked.select(
+        *keep, "_t", "_t_ok", "_r",
+        (F.col("_shape") & (F.col("_t_ok") | r_ok)).alias("_valid"),
+        F.when(~F.col("_t_ok") & r_ok,
+               F.from_json(F.col("_r.results"), T.ArrayType(T.StringType()))).alias("_raw"))
+    fallback = F.transform("_raw", lambda e: F.from_json(e, ELEMENT_SCHEMA))
+    ok, valid = F.col("_t_ok"), F.col("_valid")
 
     def root(name):
-        return F.when(valid, F.when(F.col("_t_ok"), F.col(f"_t.{name}")).otherwise(F.col(f"_r.{name}")))
+        return F.when(valid, F.when(ok, F.col(f"_t.{name}")).otherwise(F.col(f"_r.{name}")))
 
-    results = F.when(valid, F.when(F.col("_t_ok"), F.col("_t.results")).otherwise(fallback))
-    count = F.when(valid, F.when(F.col("_t_ok"),
-                                 F.when(F.col("_t.results").isNotNull(), F.size("_t.results")))
+    results = F.when(valid, F.when(ok, F.col("_t.results")).otherwise(fallback))
+    count = F.when(valid, F.when(ok, F.when(F.col("_t.results").isNotNull(), F.size("_t.results")))
                    .otherwise(F.json_array_length(F.col("_r.results"))))
-    has_null = F.when(F.col("_t_ok"), F.exists("_t.results", lambda x: x.isNull())).otherwise(
-        F.exists(raw_elems, lambda x: x.isNull()))
-    return with_root.select(
-        *keep, valid.alias("valid"), root("nationality").alias("nationality"),
-        root("seed").alias("seed"), root("version").alias("version"),
-        results.alias("results"), count.cast("int").alias("result_count"),
-        F.when(valid, F.coalesce(has_null, F.lit(False))).alias("has_null_element"))
+    has_null = F.when(ok, F.exists("_t.results", lambda x: x.isNull())).otherwise(
+        F.exists("_raw", lambda x: x.isNull()))
+    out = F.struct(*[F.col(c) for c in keep], valid.alias("valid"),
+                   root("nationality").alias("nationality"), root("seed").alias("seed"),
+                   root("version").alias("version"), results.alias("results"),
+                   count.cast("int").alias("result_count"),
+                   F.when(valid, F.coalesce(has_null, F.lit(False))).alias("has_null_element"))
+    return raw.select(F.inline(F.array(out)))
 
 
 def _leaf(parent, leaf):
@@ -155,20 +163,29 @@ def profile_key_collisions(responses: DataFrame) -> DataFrame:
 
 def profile_identity_groups(responses: DataFrame) -> DataFrame:
     """Connected groups of usernames linked by a shared non-empty digit-free
-    name, e-mail or cell.  ``group_id`` is the group's smallest username."""
+    name, e-mail or cell.  ``group_id`` is the group's smallest username.
+
+    The bodies are parsed once: each profile row explodes into its linking
+    attributes (plus a ``self`` entry so every username is a node), and that
+    small table is written once before the rounds start.
+    """
     rows = customer_profiles(responses).where(F.col("username").isNotNull())
-    attrs = (rows.select("username", F.lit("k").alias("kind"), strip_digits("username").alias("value"))
-             .where(F.col("value") != "")
-             .unionByName(rows.select("username", F.lit("e").alias("kind"), F.col("email").alias("value")))
-             .unionByName(rows.select("username", F.lit("c").alias("kind"), F.col("cell").alias("value")))
-             .where(F.col("value").isNotNull())
-             .distinct())
+    pairs = F.array(
+        F.struct(F.lit("n").alias("kind"), F.col("username").alias("value")),
+        F.struct(F.lit("k").alias("kind"), F.nullif(strip_digits("username"), F.lit("")).alias("value")),
+        F.struct(F.lit("e").alias("kind"), F.col("email").alias("value")),
+        F.struct(F.lit("c").alias("kind"), F.col("cell").alias("value")))
+    attrs = (rows.select("username", F.explode(pairs).alias("a"))
+             .select("username", "a.kind", "a.value")
+             .where(F.col("value").isNotNull()).distinct())
+    attrs = materialize(attrs, "identity-attributes")
+    links = attrs.where(F.col("kind") != "n")
     # Star edges: every holder of a value links to the value's smallest holder.
-    hubs = attrs.groupBy("kind", "value").agg(F.min("username").alias("hub"))
-    edges = (attrs.join(hubs, ["kind", "value"])
+    hubs = links.groupBy("kind", "value").agg(F.min("username").alias("hub"))
+    edges = (links.join(hubs, ["kind", "value"])
              .where(F.col("username") != F.col("hub"))
              .select(F.col("username").alias("src"), F.col("hub").alias("dst")))
-    nodes = rows.select(F.col("username").alias("node")).distinct()
+    nodes = attrs.where(F.col("kind") == "n").select(F.col("username").alias("node"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comp.join(sizes, "component")

@@ -37,15 +37,14 @@ LINE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FIELDS])
 GOOD_COLUMNS = ["file_key", "line_no", "txn_id", "username", "amount", "txn_time"]
 
 
-def _csv_fields(line: Column) -> list[Column]:
-    """The four fields of a CSV line, unquoted; an empty field is NULL."""
-    out = []
-    for i in range(1, 5):
-        raw = F.regexp_extract(line, CSV_LINE, i)
-        inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-        unq = F.when(raw.startswith('"'), inner).otherwise(raw)
-        out.append(F.when(unq != "", unq))
-    return out
+# Fields of a line already known to match CSV_LINE, found in one pass.
+CSV_FIELDS = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+
+
+def _unquote(field: Column) -> Column:
+    """Strip surrounding quotes and undouble inner ones; an empty field is NULL."""
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -54,34 +53,43 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Reasons, first that applies: ``empty`` (only white space), ``malformed``
     (CSV not exactly four fields or an unclosed quote; JSON not one object),
     ``bad_txn_id``, ``bad_amount``, ``bad_time``.
+
+    The work is split into successive projections so that each expensive
+    expression (the line regex, the field split, the JSON parse) is
+    evaluated once per line and its result reused.
     """
     is_csv = F.lower(F.col("file_key")).endswith(".csv")
-    body = lines.where(~(is_csv & (F.col("line_no") == 1))).select(
-        "file_key", "line_no", "line", is_csv.alias("_csv"))
-    parsed = body.select(
-        "*", F.when(~F.col("_csv") & F.col("line").rlike(r"\S"),
-                    parse_strict("line", LINE_SCHEMA)).alias("_j"))
-    csv_ok = F.col("line").rlike(CSV_LINE)
+    body = lines.where(~(is_csv & (F.col("line_no") == 1)))
+    blank = ~F.col("line").rlike(r"\S")
+    split = body.select(
+        "file_key", "line_no", "line", is_csv.alias("_csv"), blank.alias("_blank"),
+        F.when(is_csv & ~blank & F.col("line").rlike(CSV_LINE),
+               F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELDS), 1)).alias("_f"),
+        F.when(~is_csv & ~blank, parse_strict("line", LINE_SCHEMA)).alias("_j"))
     json_ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & object_shaped("line"))
-    csv_vals = _csv_fields(F.col("line"))
-    vals = {}
-    for i, name in enumerate(FIELDS):
-        j = F.col(f"_j.{name}")
-        vals[name] = F.when(F.col("_csv"), csv_vals[i]).otherwise(F.when(j != "", j))
-    with_vals = parsed.select("file_key", "line_no", "line", "_csv",
-                              F.when(F.col("_csv"), csv_ok).otherwise(json_ok).alias("_shape"),
-                              *[v.alias(f"_{k}") for k, v in vals.items()])
-    txn_id = F.when(F.col("_txn_id").rlike(WHOLE), F.col("_txn_id").try_cast("bigint"))
-    amount = F.when(F.col("_amount").rlike(MONEY), F.col("_amount").try_cast(T.DecimalType(18, 2)))
-    ts = parse_utc_seconds(F.col("_txn_time"))
-    reason = (F.when(~F.col("line").rlike(r"\S"), "empty")
+    shaped = split.select(
+        "file_key", "line_no", "line", "_blank",
+        F.when(F.col("_csv"), F.col("_f").isNotNull()).otherwise(json_ok).alias("_shape"),
+        *[F.when(F.col("_csv"), _unquote(F.col("_f")[i]))
+          .otherwise(F.nullif(F.col(f"_j.{name}"), F.lit(""))).alias(f"_{name}")
+          for i, name in enumerate(FIELDS)])
+    typed = shaped.select(
+        "file_key", "line_no", "line", "_blank", "_shape", "_username", "_amount", "_txn_time",
+        F.when(F.col("_txn_id").rlike(WHOLE), F.col("_txn_id").try_cast("bigint")).alias("txn_id"),
+        F.when(F.col("_amount").rlike(MONEY),
+               F.col("_amount").try_cast(T.DecimalType(18, 2))).alias("amount"),
+        parse_utc_seconds(F.col("_txn_time")).alias("txn_time"))
+    reason = (F.when(F.col("_blank"), "empty")
               .when(~F.col("_shape"), "malformed")
-              .when(txn_id.isNull(), "bad_txn_id")
-              .when(F.col("_amount").isNotNull() & amount.isNull(), "bad_amount")
-              .when(F.col("_txn_time").isNotNull() & ts.isNull(), "bad_time"))
-    return with_vals.select(
-        "file_key", "line_no", "line", reason.alias("reason"), txn_id.alias("txn_id"),
-        F.col("_username").alias("username"), amount.alias("amount"), ts.alias("txn_time"))
+              .when(F.col("txn_id").isNull(), "bad_txn_id")
+              .when(F.col("_amount").isNotNull() & F.col("amount").isNull(), "bad_amount")
+              .when(F.col("_txn_time").isNotNull() & F.col("txn_time").isNull(), "bad_time"))
+    out = F.struct(F.col("file_key"), F.col("line_no"), F.col("line"), reason.alias("reason"),
+                   F.col("txn_id"), F.col("_username").alias("username"), F.col("amount"),
+                   F.col("txn_time"))
+    # A one-row generator keeps filters on ``reason`` above the classification:
+    # pushed below it, they would inline every parsing step into the filter.
+    return typed.select(F.inline(F.array(out)))
 
 
 def ingest_transaction_files(lines: DataFrame) -> DataFrame:

@@ -34,16 +34,19 @@ def visits_per_site(visits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("username").alias("visitors")))
 
 
-def approx_distinct_visitors_per_site(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per site: exact visit rows and a HyperLogLog++ estimate of distinct visitors.
-
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps
-    every site well inside a 5% error while each sketch stays a few KB,
-    so no (site, user) pair is ever shuffled.
+def approx_distinct_visitors_per_site(visits: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per site: exact visit rows and a HyperLogLog estimate of distinct visitors.
+
+    Each site keeps a DataSketches HLL sketch (``hll_sketch_agg``); sketches
+    are built per input partition and merged after the shuffle, so no
+    (site, user) pair is ever shuffled.  ``lg_k=14`` gives a relative
+    standard error of about 0.8%, keeping every site well inside 5%; small
+    sites stay in the sketch's exact list mode.
     """
     return (visits.where(F.col("site").isNotNull()).groupBy("site")
             .agg(F.count(F.lit(1)).alias("visits"),
-                 F.approx_count_distinct("username", rsd).cast("double").alias("approx_visitors")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k))
+                 .cast("double").alias("approx_visitors")))
 
 
 def top_sites(visits: DataFrame, n: int = 10) -> DataFrame:

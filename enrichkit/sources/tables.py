@@ -25,6 +25,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed (JSON bodies, raw text lines) rather than read
+# as typed columns; their cost is per row, so they are spread over all cores.
+PARSED_TABLES = (API_RESPONSES, TRANSACTION_FILES)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``folder``."""
-    return scan_parquet(spark, table_path(folder, name))
+    """Read input table ``name`` from ``folder`` (text-parsed tables spread, see :func:`spread`)."""
+    df = scan_parquet(spark, table_path(folder, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has cores.
+
+    Parse-heavy jobs (JSON bodies, raw file lines) on a table stored as a
+    few large row groups would otherwise run in a handful of tasks.  A
+    round-robin repartition fixes that for small inputs; inputs that
+    already have enough partitions are left as they are, so large tables
+    are never shuffled by this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
