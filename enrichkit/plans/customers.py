@@ -122,6 +122,13 @@ def final_from_snapshots(spark: SparkSession, profiles_path: str, counts_path: s
 
 # ---- runners over a folder of input tables ---------------------------------
 
+def customer_pipeline_staged_job(spark, folder):
+    """The four jobs run one after another through snapshots in a fresh folder
+    below the checkpoint root; returns the final snapshot."""
+    from enrichkit.config import new_work_dir
+    return scan_parquet(spark, run_staged(spark, folder, new_work_dir(spark, "customer-pipeline")))
+
+
 def _inputs(spark, folder):
     return (read_table(spark, folder, API_RESPONSES), read_table(spark, folder, SITE_VISITS),
             read_table(spark, folder, PURCHASES))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# ISO-8601 with an offset; the fraction of a second is optional.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
 TRANSACTION_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType()),
     T.StructField("username", T.StringType()),
@@ -17,11 +20,12 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTION_
              **options: str) -> DataFrame:
     """Read CSV files with a header line and a fixed schema (no inference).
 
-    Malformed rows fail the read (``FAILFAST``) unless ``mode`` is given;
+    Values are kept verbatim (no white-space trimming).  Malformed rows fail the read (``FAILFAST``) unless ``mode`` is given;
     for line-level quarantine of dirty files use
     :mod:`enrichkit.plans.raw_files` instead.
     """
-    opts = {"header": "true", "mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
+    opts = {"header": "true", "mode": "FAILFAST", "timestampFormat": TIME_FORMAT,
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     opts.update(options)
     return spark.read.schema(schema).options(**opts).csv(path)
 
@@ -29,6 +33,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTION_
 def scan_json(spark: SparkSession, path: str, schema: T.StructType = TRANSACTION_SCHEMA,
               **options: str) -> DataFrame:
     """Read JSON-lines files with a fixed schema (no inference)."""
-    opts = {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
+    opts = {"mode": "FAILFAST", "timestampFormat": TIME_FORMAT}
     opts.update(options)
     return spark.read.schema(schema).options(**opts).json(path)
