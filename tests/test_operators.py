@@ -109,3 +109,23 @@ def test_json_path_survey(spark):
         ("b[]", "object"): (1, 1), ("b[].c", "boolean"): (1, 1), ("d", "string"): (1, 1),
         ("e", "number"): (1, 1),
     }
+
+
+def test_change_versions_matches_window_with_hot_key(spark):
+
+    rng = random.Random(11)
+    rows = [("hot", t, rng.choice("xy"), rng.choice([None, "p"])) for t in range(2000)]
+    rows += [(f"k{i % 40}", t, rng.choice("xyz"), None) for i, t in enumerate(range(2000, 2600))]
+    df = spark.createDataFrame(rows, "k string, t int, v string, w string").repartition(7)
+    got = sorted(tuple(r) for r in change_versions(df, "k", ["t"], ["v", "w"], start="t")
+                 .select("k", "valid_from", "valid_to", "v", "w").collect())
+    want = []
+    by_key = defaultdict(list)
+    for k, t, v, w in rows:
+        by_key[k].append((t, v, w))
+    for k, items in by_key.items():
+        items.sort()
+        starts = [it for i, it in enumerate(items) if i == 0 or it[1:] != items[i - 1][1:]]
+        for i, (t, v, w) in enumerate(starts):
+            want.append((k, t, starts[i + 1][0] if i + 1 < len(starts) else None, v, w))
+    assert got == sorted(want)
