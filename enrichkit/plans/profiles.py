@@ -235,6 +235,74 @@ def profile_history(responses: DataFrame) -> DataFrame:
     return versions.select("username", "valid_from", "valid_to", *cols)
 
 
+# ---- steps that persist results ----------------------------------------------
+
+def customer_profiles_snapshot(responses: DataFrame, out_path: str, quarantine_path: str) -> None:
+    """Write flat profiles as a snapshot and invalid bodies (with response_id,
+    status and raw body) to a quarantine; bodies are parsed once for both."""
+    from enrichkit.sources.snapshot import write_snapshot
+    parsed = parse_bodies(responses, keep=["response_id", "http_status", "body"]).persist()
+    try:
+        write_snapshot(flatten_profiles(parsed), out_path)
+        write_snapshot(parsed.where(~F.col("valid")).select("response_id", "http_status", "body"),
+                       quarantine_path)
+    finally:
+        parsed.unpersist()
+
+
+def upsert_profiles(spark: SparkSession, current_path: str | None, batch_responses: DataFrame,
+                    new_path: str) -> None:
+    """Merge a batch of fetched bodies into the stored profile table.
+
+    The merged table is written as a new version at ``new_path`` (the stored
+    one is only read, never overwritten in place), keeping ``position`` so a
+    later merge can order rows of one body.  Merging the same batch again
+    gives the same table.
+    """
+    from enrichkit.sources.snapshot import write_snapshot
+    if current_path is None:
+        batch = profiles_with_source(batch_responses).where(F.col("username").isNotNull())
+        merged = latest_per_key(batch, "username", UPSERT_ORDER)
+    else:
+        merged = merge_profiles(spark.read.parquet(current_path), batch_responses)
+    write_snapshot(merged, new_path, reads=[current_path] if current_path else [])
+
+
+HISTORY_ORDER = ["fetched_at", "response_id", "position"]
+
+
+def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Update a stored history with profile rows fetched after it was built.
+
+    ``history`` holds version rows as produced here (with ``response_id`` and
+    ``position`` of each version's first row); ``new_rows`` are
+    :func:`profiles_with_source` rows.  Usernames without new rows keep their
+    versions untouched.  For the others, the open version is closed by the
+    first differing new row and new versions are added.  Rows inside a
+    version are identical in the tracked fields, so each version's first row
+    stands for the whole version; this holds when new rows are fetched after
+    the stored ones, as when bodies are merged in fetch order.
+    """
+    fresh = new_rows.where(F.col("username").isNotNull())
+    touched = fresh.select("username").distinct()
+    keep = history.join(touched, "username", "left_anti")
+    as_rows = (history.join(touched, "username", "left_semi")
+               .select(*[c for c in fresh.columns if c != "fetched_at"],
+                       F.col("valid_from").alias("fetched_at")))
+    redone = change_versions(as_rows.select(*fresh.columns).unionByName(fresh),
+                             "username", HISTORY_ORDER, TRACKED, start="fetched_at")
+    cols = keep.columns
+    return keep.unionByName(redone.select(*cols))
+
+
+def history_with_source(responses: DataFrame) -> DataFrame:
+    """Full version rows (with response_id and position) from all bodies, the
+    form :func:`merge_history` updates."""
+    rows = profiles_with_source(responses).where(F.col("username").isNotNull())
+    versions = change_versions(rows, "username", HISTORY_ORDER, TRACKED, start="fetched_at")
+    return versions.drop("fetched_at")
+
+
 # ---- runners over a folder of input tables ---------------------------------
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,6 +124,25 @@ def spend_distribution(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.sum("total").cast("decimal(28,2)").alias("spend"))
 
 
+def read_transactions(spark, path: str, fmt: str = "parquet") -> DataFrame:
+    """Transactions from Parquet (schema from the files) or from typed CSV /
+    JSON-lines files read with the fixed transaction schema."""
+    from enrichkit.sources import files
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return files.scan_csv(spark, path)
+    if fmt == "json":
+        return files.scan_json(spark, path)
+    raise ValueError(f"unknown transaction format {fmt!r}")
+
+
+def amount_totals_snapshot(spark, path: str, out_path: str, fmt: str = "parquet") -> None:
+    """Compute per-user totals from the transactions at ``path`` and write the totals snapshot."""
+    from enrichkit.sources.snapshot import write_snapshot
+    write_snapshot(amount_totals(read_transactions(spark, path, fmt)), out_path, reads=[path])
+
+
 def _purchases(spark, folder):
     return read_table(spark, folder, PURCHASES)
 

@@ -35,6 +35,18 @@ def new_data_files(events: DataFrame, prefix: str = DATA_PREFIX) -> DataFrame:
         F.countDistinct("event_id").alias("events"))
 
 
+def launch_plan(decisions: DataFrame, starting_runs: DataFrame, run_name: str) -> DataFrame:
+    """Which triggered events start a refresh run named ``run_name``.
+
+    ``starting_runs`` lists the names of runs currently starting (column
+    ``name``).  Every triggered event starts one run, unless a run of the
+    same name is already starting, in which case none is started.
+    """
+    busy = starting_runs.where(F.col("name") == run_name).limit(1).count() > 0
+    return decisions.select("event_id", "triggered",
+                            (F.col("triggered") & F.lit(not busy)).alias("start"))
+
+
 def launch_on_upload_job(spark, folder):
     return launch_on_upload(read_table(spark, folder, UPLOAD_EVENTS))
 

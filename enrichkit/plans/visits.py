@@ -81,6 +81,15 @@ def daily_active_visitors(visits: DataFrame) -> DataFrame:
         F.countDistinct("username").alias("visitors"))
 
 
+def site_counts_snapshot(spark, fmt: str, options: dict, env_mapping: dict, out_path: str) -> None:
+    """Read the whole warehouse table (settings checked first, values never
+    logged) and write the per-user site counts as the site-count snapshot."""
+    from enrichkit.sources.snapshot import write_snapshot
+    from enrichkit.sources.warehouse import scan_warehouse
+    visits = scan_warehouse(spark, fmt, options, env_mapping)
+    write_snapshot(site_counts(visits), out_path)
+
+
 def _visits(spark, folder):
     return read_table(spark, folder, SITE_VISITS)
 
