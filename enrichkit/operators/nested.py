@@ -41,3 +41,22 @@ def replace_column(df: DataFrame, name: str, expr) -> DataFrame:
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
     """Remove columns; unknown names are ignored."""
     return df.drop(*names)
+
+
+def parse_json(df: DataFrame, column: str, schema=None, work_dir: str | None = None,
+               options: dict | None = None) -> DataFrame:
+    """Replace JSON text in ``column`` by its parsed value.
+
+    With ``schema`` (the default way) the documents are parsed with that fixed
+    layout.  Without one, the layout is inferred: the documents are first
+    landed as JSON lines below ``work_dir`` (raw line breaks in a document
+    are only white space, so each document fits on one line) and read back
+    with Spark's JSON schema inference.
+    """
+    if schema is None:
+        if work_dir is None:
+            raise ValueError("inferring a schema needs a work_dir to land the documents")
+        df.select(F.regexp_replace(F.col(column), r"[\r\n]+", " ").alias("value")) \
+            .write.mode("overwrite").text(work_dir)
+        schema = df.sparkSession.read.json(work_dir).schema
+    return df.withColumn(column, F.from_json(F.col(column), schema, options or {}))

@@ -11,6 +11,7 @@ job.  Fetching is not repeatable, so land the result (for instance with
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 import urllib.error
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,3 +83,55 @@ def fetch_pages(requests: DataFrame, url_col: str = "url", timeout: float = 30.0
     if parallelism:
         reqs = reqs.repartition(parallelism)
     return reqs.mapInPandas(_fetcher(url_col, timeout, retries, backoff), FETCH_SCHEMA)
+
+
+# ---- the same fetcher as a Spark data source --------------------------------
+
+class _UrlGroup(InputPartition):
+    def __init__(self, urls):
+        self.urls = urls
+
+
+class HttpPagesReader(DataSourceReader):
+    def __init__(self, options):
+        self.urls = json.loads(options.get("urls", "[]"))
+        self.groups = max(1, int(options.get("partitions", "8")))
+        self.timeout = float(options.get("timeout", "30"))
+        self.retries = int(options.get("retries", "3"))
+        self.backoff = float(options.get("backoff", "0.5"))
+
+    def partitions(self):
+        n = min(self.groups, max(1, len(self.urls)))
+        return [_UrlGroup(self.urls[i::n]) for i in range(n)]
+
+    def read(self, partition):
+        for url in partition.urls:
+            status, ctype, body, err = _fetch_one(url, self.timeout, self.retries, self.backoff)
+            yield (url, status, ctype, body, datetime.now(timezone.utc), err)
+
+
+class HttpPages(DataSource):
+    """``spark.read.format("http_pages").option("urls", json_list).load()``.
+
+    Each input partition fetches its share of the URLs on an executor.  Use it
+    for a list of endpoints known up front; for URLs held in a table use
+    :func:`fetch_pages`.
+    """
+
+    @classmethod
+    def name(cls):
+        return "http_pages"
+
+    def schema(self):
+        return FETCH_SCHEMA
+
+    def reader(self, schema):
+        return HttpPagesReader(self.options)
+
+
+def scan_http(spark, urls, partitions: int = 8, timeout: float = 30.0, retries: int = 3) -> DataFrame:
+    """Fetch ``urls`` through the ``http_pages`` data source (registered on first use)."""
+    spark.dataSource.register(HttpPages)
+    return (spark.read.format("http_pages").option("urls", json.dumps(list(urls)))
+            .option("partitions", str(partitions)).option("timeout", str(timeout))
+            .option("retries", str(retries)).load())
