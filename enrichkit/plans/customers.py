@@ -112,6 +112,24 @@ def run_staged(spark: SparkSession, folder: str, out_dir: str, keep_count: bool
     return paths["final_customers"]
 
 
+def customer_end_to_end_snapshot(spark: SparkSession, folder: str, out_path: str,
+                                 intermediate_dir: str | None = None) -> str:
+    """Write the final table of the whole enrichment as a snapshot.
+
+    Without ``intermediate_dir`` everything is one plan and one write, so a
+    failing source or step fails the run before anything is replaced.  With
+    it, the intermediate snapshots are kept there and the final table is
+    joined from them (the same rows).
+    """
+    if intermediate_dir is None:
+        final = customer_end_to_end(*_inputs(spark, folder))
+        write_snapshot(final, out_path)
+        return out_path
+    staged = run_staged(spark, folder, intermediate_dir)
+    write_snapshot(scan_parquet(spark, staged), out_path, reads=[staged])
+    return out_path
+
+
 def final_from_snapshots(spark: SparkSession, profiles_path: str, counts_path: str,
                          totals_path: str, out_path: str, keep_count: bool = False) -> None:
     """The join job over snapshots written by the three upstream jobs."""

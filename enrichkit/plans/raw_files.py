@@ -127,6 +127,23 @@ def split_and_write(lines: DataFrame, good_path: str, quarantine_path: str) -> N
         classified.unpersist()
 
 
+def amount_totals_from_files_snapshot(lines: DataFrame, totals_path: str, quarantine_path: str) -> None:
+    """Write the totals snapshot from the good lines and quarantine the bad
+    ones, classifying every line once for both outputs; bad lines never fail
+    the job."""
+    from enrichkit.sources.snapshot import write_snapshot
+    classified = classify_lines(lines).persist()
+    try:
+        (classified.where(F.col("reason").isNotNull())
+         .select("file_key", "line_no", "reason", "line")
+         .write.mode("overwrite").parquet(quarantine_path))
+        good = classified.where(F.col("reason").isNull())
+        sums = sum_by_key(good, ["username"], "amount", "_sum")
+        write_snapshot(sums.select("username", truncate_to_int("_sum", "wrap").alias("total")), totals_path)
+    finally:
+        classified.unpersist()
+
+
 def _lines(spark, folder):
     return read_table(spark, folder, TRANSACTION_FILES)
 

@@ -1,5 +1,7 @@
 """Every job with reference SQL agrees with it (DuckDB) on the small tables."""
 
+import os
+
 import pytest
 
 from enrichkit.plans import audit, customers, profiles, raw_files, spend, uploads, visits
@@ -52,3 +54,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__[:-4] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__[:-4] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no copy of the tables with odd rows next to the test data")
+    assert_same(job(spark, odd), odd, sql)

@@ -79,3 +79,20 @@ def test_launch_plan(spark, sf001):
     free = uploads.launch_plan(decisions, none, "refresh")
     assert rows(free.where("start").select("event_id")) == rows(decisions.where("triggered").select("event_id"))
     assert uploads.launch_plan(decisions, busy, "refresh").where("start").count() == 0
+
+
+def test_totals_from_files_snapshot(spark, sf001, scratch):
+    from enrichkit.plans import raw_files
+    from enrichkit.sources.tables import TRANSACTION_FILES
+    lines = read_table(spark, sf001, TRANSACTION_FILES)
+    raw_files.amount_totals_from_files_snapshot(lines, f"{scratch}/t", f"{scratch}/q")
+    assert rows(spark.read.parquet(f"{scratch}/t")) == rows(raw_files.amount_totals_from_files(lines))
+    assert rows(spark.read.parquet(f"{scratch}/q")) == rows(raw_files.validate_transaction_files(lines))
+
+
+def test_end_to_end_snapshot_with_and_without_intermediates(spark, sf001, scratch):
+    from enrichkit.plans import customers
+    customers.customer_end_to_end_snapshot(spark, sf001, f"{scratch}/a")
+    customers.customer_end_to_end_snapshot(spark, sf001, f"{scratch}/b", f"{scratch}/mid")
+    assert rows(spark.read.parquet(f"{scratch}/a")) == rows(spark.read.parquet(f"{scratch}/b"))
+    assert spark.read.parquet(f"{scratch}/mid/site_counts").count() > 0
