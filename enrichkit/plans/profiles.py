@@ -134,9 +134,14 @@ def validate_api_documents(responses: DataFrame) -> DataFrame:
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
-    """The problem responses with their raw bodies kept, for inspection."""
-    problems = validate_api_documents(responses)
-    return problems.join(responses.select("response_id", "body", "fetched_at"), "response_id")
+    """The problem responses with their reason, fetch time and raw body, for inspection."""
+    p = parse_bodies(responses, keep=["response_id", "http_status", "fetched_at", "body"])
+    reason = (F.when(~F.col("valid"), "not_json")
+              .when(~F.col("http_status").between(200, 299) | F.col("http_status").isNull(), "http_error")
+              .when(F.coalesce(F.col("result_count"), F.lit(0)) == 0, "no_results")
+              .when(F.col("has_null_element"), "null_record"))
+    return (p.select("response_id", "http_status", reason.alias("reason"), "fetched_at", "body")
+            .where(F.col("reason").isNotNull()))
 
 
 def duplicate_profiles(responses: DataFrame) -> DataFrame:
@@ -317,6 +322,10 @@ def parse_api_documents_job(spark, folder):
     return parse_api_documents(_responses(spark, folder))
 
 
+def quarantined_responses_job(spark, folder):
+    return quarantined_responses(_responses(spark, folder))
+
+
 def validate_api_documents_job(spark, folder):
     return validate_api_documents(_responses(spark, folder))
 
@@ -464,3 +473,8 @@ SELECT username, fetched_at AS valid_from,
        {', '.join(c for c in PROFILE_COLUMNS if c != 'username')}
 FROM marked WHERE is_new
 """
+
+QUARANTINED_RESPONSES_SQL = f"""
+SELECT v.response_id, v.http_status, v.reason, a.fetched_at, a.body
+FROM ({VALIDATE_API_DOCUMENTS_SQL}) v JOIN api_responses a ON v.response_id = a.response_id
+"""

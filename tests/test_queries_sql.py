@@ -26,6 +26,7 @@ CASES = [
     (profiles.customer_profiles_job, profiles.CUSTOMER_PROFILES_SQL),
     (profiles.parse_api_documents_job, profiles.PARSE_API_DOCUMENTS_SQL),
     (profiles.validate_api_documents_job, profiles.VALIDATE_API_DOCUMENTS_SQL),
+    (profiles.quarantined_responses_job, profiles.QUARANTINED_RESPONSES_SQL),
     (profiles.duplicate_profiles_job, profiles.DUPLICATE_PROFILES_SQL),
     (profiles.profile_key_collisions_job, profiles.PROFILE_KEY_COLLISIONS_SQL),
     (profiles.profile_null_rates_job, profiles.PROFILE_NULL_RATES_SQL),
