@@ -58,6 +58,10 @@ def customer_end_to_end(responses: DataFrame, visits: DataFrame, purchases: Data
                            amount_totals(purchases), keep_count=keep_count)
 
 
+# The whole pipeline, from the three raw inputs to the final table.
+customer_pipeline = customer_end_to_end
+
+
 def customer_end_to_end_raw_files(responses: DataFrame, visits: DataFrame,
                                   lines: DataFrame) -> DataFrame:
     """The final table with spend taken from the raw CSV / JSON transaction

@@ -11,7 +11,6 @@ before a restart is never read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.functions.numeric import exact_sum, truncate_to_int
@@ -21,13 +20,15 @@ from enrichkit.streaming.common import PURCHASE_SCHEMA, read_landing, start
 
 def refresh_on_arrival(spark: SparkSession, landing: str, profiles: DataFrame, counts: DataFrame,
                        output: str, checkpoint: str, available_now: bool = True,
-                       keep_count: bool = False) -> StreamingQuery:
+                       keep_count: bool = False, schema=PURCHASE_SCHEMA) -> StreamingQuery:
     """Start the refresh stream over transaction files below ``landing``.
 
     ``landing`` is the transaction prefix (``.../src``); ``profiles`` and
-    ``counts`` are the profile and site-count snapshots to join.
+    ``counts`` are the profile and site-count snapshots to join; ``schema``
+    is the fixed layout of the landed files (``username`` and ``amount`` are
+    the columns used).
     """
-    rows = read_landing(spark, landing, PURCHASE_SCHEMA)
+    rows = read_landing(spark, landing, schema)
     sums = rows.groupBy("username").agg(exact_sum("amount").alias("exact_total"))
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
