@@ -19,6 +19,7 @@ partials to finalise closing windows stays small.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,9 +40,10 @@ def _with_window(rows: DataFrame, lateness_hours: int) -> DataFrame:
 
 
 def _read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All per-batch outputs below ``root``; empty before the first batch wrote any."""
     try:
         return spark.read.option("recursiveFileLookup", "true").parquet(root)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
