@@ -6,8 +6,8 @@ the allowed lateness, else late -- a rule on the row itself, so the result
 never depends on how files are batched.  Each micro-batch writes, under its
 batch id:
 
-* ``partials`` -- per window, on-time rows and exact spend of this batch,
-  plus the batch's greatest ``landed_at``;
+* ``partials`` -- per window, this batch's on-time rows, their exact spend,
+  its late rows and its greatest ``landed_at``;
 * ``late``     -- the late rows themselves (the side output);
 * ``closed``   -- windows that closed in this batch with their final on-time
   figures.  A window closes once input has landed past its end plus the
@@ -48,7 +48,7 @@ def _read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 PARTIALS = ("window_start timestamp, window_end timestamp, rows long, total decimal(28,2), "
-            "max_landed timestamp, batch_id long")
+            "late long, max_landed timestamp, batch_id long")
 
 
 def hourly_spend_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -61,14 +61,12 @@ def hourly_spend_stream(spark: SparkSession, landing: str, output: str, checkpoi
         try:
             (tagged.where(~F.col("on_time")).drop("on_time")
              .write.mode("overwrite").parquet(batch_folder(f"{root}/late", batch_id)))
-            batch_max = tagged.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-            partial = (tagged.where("on_time").groupBy("window_start", "window_end")
-                       .agg(F.count(F.lit(1)).alias("rows"), exact_sum("amount").alias("total")))
-            if batch_max is not None:
-                partial = partial.unionByName(spark.createDataFrame(
-                    [(None, None, 0, None)], "window_start timestamp, window_end timestamp, "
-                                             "rows long, total decimal(28,2)"))
-            (partial.withColumn("max_landed", F.timestamp_micros(F.lit(batch_max).cast("long")))
+            on_time = F.col("on_time")
+            (tagged.groupBy("window_start", "window_end")
+             .agg(F.count(F.when(on_time, 1)).alias("rows"),
+                  exact_sum(F.when(on_time, F.col("amount"))).alias("total"),
+                  F.count(F.when(~on_time, 1)).alias("late"),
+                  F.max("landed_at").alias("max_landed"))
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").parquet(batch_folder(f"{root}/partials", batch_id)))
         finally:
@@ -90,7 +88,7 @@ def _emit_closed(spark: SparkSession, root: str, batch_id: int, lateness_hours:
     closing = close < F.lit(now)
     if before is not None:
         closing = closing & (close >= F.lit(before))
-    done = (partials.where(F.col("window_start").isNotNull()).groupBy("window_start", "window_end")
+    done = (partials.groupBy("window_start", "window_end")
             .agg(F.sum("rows").alias("on_time_rows"), F.sum("total").cast("decimal(28,2)").alias("total"))
             .where(closing))
     done.write.mode("overwrite").parquet(batch_folder(f"{root}/closed", batch_id))
@@ -98,16 +96,12 @@ def _emit_closed(spark: SparkSession, root: str, batch_id: int, lateness_hours:
 
 def hourly_spend_result(spark: SparkSession, output: str) -> DataFrame:
     """Per window: on-time rows and spend, and late rows, from everything processed so far."""
-    root = output.rstrip("/")
-    partials = _read_all(spark, f"{root}/partials", PARTIALS).where(F.col("window_start").isNotNull())
-    on_time = partials.groupBy("window_start", "window_end").agg(
-        F.sum("rows").alias("on_time_rows"), F.sum("total").cast("decimal(28,2)").alias("total"))
-    late = (_read_all(spark, f"{root}/late", "window_start timestamp, window_end timestamp")
-            .groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("late_rows")))
-    j = on_time.join(late, ["window_start", "window_end"], "full")
-    return j.select("window_start", "window_end",
-                    F.coalesce("on_time_rows", F.lit(0)).cast("long").alias("on_time_rows"), "total",
-                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
+    partials = _read_all(spark, f"{output.rstrip('/')}/partials", PARTIALS)
+    per_window = partials.groupBy("window_start", "window_end").agg(
+        F.sum("rows").cast("long").alias("on_time_rows"),
+        F.sum("total").cast("decimal(28,2)").alias("total"),
+        F.sum("late").cast("long").alias("late_rows"))
+    return per_window.select("window_start", "window_end", "on_time_rows", "total", "late_rows")
 
 
 # Reference SQL (DuckDB) of the final result over the whole purchases table.
