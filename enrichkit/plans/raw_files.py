@@ -2,9 +2,9 @@
 
 Lines are read with a fixed layout -- never an inferred one -- and split
 into good rows (typed transactions) and quarantined lines with the first
-reason that applies.  Classification is one projection per line (regular
-expressions and strict ``from_json`` on the JVM), so the work spreads over
-however many partitions the line table has, with no shuffle.
+reason that applies.  Classification is a short chain of projections per
+line (regular expressions and strict ``from_json`` on the JVM), so the work
+spreads over however many partitions the line table has, with no shuffle.
 
 Format follows the file key: ``.csv`` (line 1 is a header, never data;
 fields ``txn_id,username,amount,txn_time`` with double-quote quoting, a
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrichkit.functions.json_text import CORRUPT, object_shaped, parse_strict
+from enrichkit.functions.numeric import truncate_to_int
 from enrichkit.functions.timeparse import ISO_Z, SPACED, parse_utc_seconds
 from enrichkit.operators.aggregates import sum_by_key
-from enrichkit.functions.numeric import truncate_to_int
 from enrichkit.sources.tables import TRANSACTION_FILES, read_table
 
 FIELDS = ["txn_id", "username", "amount", "txn_time"]
@@ -92,22 +92,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.select(F.inline(F.array(out)))
 
 
+def _good(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+
+
+def _bad(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("file_key", "line_no", "reason", "line")
+
+
+def _totals(good: DataFrame) -> DataFrame:
+    sums = sum_by_key(good, ["username"], "amount", "_sum")
+    return sums.select("username", truncate_to_int("_sum", "wrap").alias("total"))
+
+
 def ingest_transaction_files(lines: DataFrame) -> DataFrame:
     """Typed rows for every good line, copies under another key included."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    return _good(classify_lines(lines))
 
 
 def validate_transaction_files(lines: DataFrame) -> DataFrame:
     """Quarantine: every non-header line that is not good, with its reason."""
-    return (classify_lines(lines).where(F.col("reason").isNotNull())
-            .select("file_key", "line_no", "reason", "line"))
+    return _bad(classify_lines(lines))
 
 
 def amount_totals_from_files(lines: DataFrame) -> DataFrame:
     """Whole-number spend per username from the good file lines, wrapped to 32 bits."""
-    good = ingest_transaction_files(lines)
-    sums = sum_by_key(good, ["username"], "amount", "_sum")
-    return sums.select("username", truncate_to_int("_sum", "wrap").alias("total"))
+    return _totals(ingest_transaction_files(lines))
 
 
 def split_and_write(lines: DataFrame, good_path: str, quarantine_path: str) -> None:
@@ -118,11 +128,8 @@ def split_and_write(lines: DataFrame, good_path: str, quarantine_path: str) -> N
     """
     classified = classify_lines(lines).persist()
     try:
-        (classified.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
-         .write.mode("overwrite").parquet(good_path))
-        (classified.where(F.col("reason").isNotNull())
-         .select("file_key", "line_no", "reason", "line")
-         .write.mode("overwrite").parquet(quarantine_path))
+        _good(classified).write.mode("overwrite").parquet(good_path)
+        _bad(classified).write.mode("overwrite").parquet(quarantine_path)
     finally:
         classified.unpersist()
 
@@ -134,12 +141,8 @@ def amount_totals_from_files_snapshot(lines: DataFrame, totals_path: str, quaran
     from enrichkit.sources.snapshot import write_snapshot
     classified = classify_lines(lines).persist()
     try:
-        (classified.where(F.col("reason").isNotNull())
-         .select("file_key", "line_no", "reason", "line")
-         .write.mode("overwrite").parquet(quarantine_path))
-        good = classified.where(F.col("reason").isNull())
-        sums = sum_by_key(good, ["username"], "amount", "_sum")
-        write_snapshot(sums.select("username", truncate_to_int("_sum", "wrap").alias("total")), totals_path)
+        _bad(classified).write.mode("overwrite").parquet(quarantine_path)
+        write_snapshot(_totals(_good(classified)), totals_path)
     finally:
         classified.unpersist()
 
