@@ -22,9 +22,6 @@ from enrichkit.plans.layout import (DOCUMENT_SCHEMA, ELEMENT_SCHEMA, INTEGER_LEA
                                     PROFILE_COLUMNS, ROOT_SCHEMA, USER_LEAVES, user_path)
 from enrichkit.sources.tables import API_RESPONSES, read_table
 
-RESPONSE_COLUMNS = ["response_id", "request_url", "fetched_at", "http_status", "content_type", "body"]
-
-
 def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse every body once with the fixed layout.
 
@@ -120,27 +117,27 @@ def parse_api_documents(responses: DataFrame) -> DataFrame:
                     F.col("result_count").alias("results"))
 
 
+def _problem():
+    """The first problem of a parsed response, NULL when it has none."""
+    status_ok = F.col("http_status").between(200, 299)
+    return (F.when(~F.col("valid"), "not_json")
+            .when(~status_ok | F.col("http_status").isNull(), "http_error")
+            .when(F.coalesce(F.col("result_count"), F.lit(0)) == 0, "no_results")
+            .when(F.col("has_null_element"), "null_record"))
+
+
 def validate_api_documents(responses: DataFrame) -> DataFrame:
     """Responses with a problem and the first reason that applies:
     ``not_json``, ``http_error``, ``no_results`` or ``null_record``."""
     p = parse_bodies(responses, keep=["response_id", "http_status"])
-    status_ok = F.col("http_status").between(200, 299)
-    reason = (F.when(~F.col("valid"), "not_json")
-              .when(~status_ok | F.col("http_status").isNull(), "http_error")
-              .when(F.coalesce(F.col("result_count"), F.lit(0)) == 0, "no_results")
-              .when(F.col("has_null_element"), "null_record"))
-    return (p.select("response_id", "http_status", reason.alias("reason"))
+    return (p.select("response_id", "http_status", _problem().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
     """The problem responses with their reason, fetch time and raw body, for inspection."""
     p = parse_bodies(responses, keep=["response_id", "http_status", "fetched_at", "body"])
-    reason = (F.when(~F.col("valid"), "not_json")
-              .when(~F.col("http_status").between(200, 299) | F.col("http_status").isNull(), "http_error")
-              .when(F.coalesce(F.col("result_count"), F.lit(0)) == 0, "no_results")
-              .when(F.col("has_null_element"), "null_record"))
-    return (p.select("response_id", "http_status", reason.alias("reason"), "fetched_at", "body")
+    return (p.select("response_id", "http_status", _problem().alias("reason"), "fetched_at", "body")
             .where(F.col("reason").isNotNull()))
 
 
