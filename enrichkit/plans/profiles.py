@@ -208,14 +208,15 @@ def profile_null_rates(responses: DataFrame) -> DataFrame:
         .otherwise(F.col("nulls") / F.col("_rows")).cast("double").alias("null_share"))
 
 
-UPSERT_ORDER = ["fetched_at", "response_id", "position"]
+# Order of profile rows: by fetch time, then response id, then place in the body.
+FETCH_ORDER = ["fetched_at", "response_id", "position"]
 
 
 def profile_upsert(responses: DataFrame) -> DataFrame:
     """One current profile per non-NULL username: the newest fetch wins
     (ties to the larger response_id, then the later element)."""
     rows = profiles_with_source(responses)
-    latest = latest_per_key(rows, "username", UPSERT_ORDER)
+    latest = latest_per_key(rows, "username", FETCH_ORDER)
     return latest.select(*PROFILE_COLUMNS, "response_id", "fetched_at")
 
 
@@ -223,7 +224,7 @@ def merge_profiles(current: DataFrame, batch_responses: DataFrame) -> DataFrame:
     """Upsert the profiles of ``batch_responses`` into a stored ``current``
     table (with ``position`` kept), replacing a row only with a later one."""
     batch = profiles_with_source(batch_responses).where(F.col("username").isNotNull())
-    return latest_per_key(current.unionByName(batch), "username", UPSERT_ORDER)
+    return latest_per_key(current.unionByName(batch), "username", FETCH_ORDER)
 
 
 TRACKED = [leaf for _, leaf in USER_LEAVES if leaf != "username"]
@@ -232,7 +233,7 @@ TRACKED = [leaf for _, leaf in USER_LEAVES if leaf != "username"]
 def profile_history(responses: DataFrame) -> DataFrame:
     """Versioned history of each username's details with validity intervals."""
     rows = profiles_with_source(responses).where(F.col("username").isNotNull())
-    versions = change_versions(rows, "username", UPSERT_ORDER, TRACKED, start="fetched_at")
+    versions = change_versions(rows, "username", FETCH_ORDER, TRACKED, start="fetched_at")
     cols = [c for c in PROFILE_COLUMNS if c != "username"]
     return versions.select("username", "valid_from", "valid_to", *cols)
 
@@ -264,15 +265,12 @@ def upsert_profiles(spark: SparkSession, current_path: str | None, batch_respons
     from enrichkit.sources.snapshot import write_snapshot
     if current_path is None:
         batch = profiles_with_source(batch_responses).where(F.col("username").isNotNull())
-        merged = latest_per_key(batch, "username", UPSERT_ORDER)
+        merged = latest_per_key(batch, "username", FETCH_ORDER)
     else:
         merged = merge_profiles(spark.read.parquet(current_path), batch_responses)
     write_snapshot(merged, new_path, reads=[current_path] if current_path else [])
 
 
-HISTORY_ORDER = ["fetched_at", "response_id", "position"]
-
-
 def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Update a stored history with profile rows fetched after it was built.
 
@@ -292,7 +290,7 @@ def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
                .select(*[c for c in fresh.columns if c != "fetched_at"],
                        F.col("valid_from").alias("fetched_at")))
     redone = change_versions(as_rows.select(*fresh.columns).unionByName(fresh),
-                             "username", HISTORY_ORDER, TRACKED, start="fetched_at")
+                             "username", FETCH_ORDER, TRACKED, start="fetched_at")
     cols = keep.columns
     return keep.unionByName(redone.select(*cols))
 
@@ -301,7 +299,7 @@ def history_with_source(responses: DataFrame) -> DataFrame:
     """Full version rows (with response_id and position) from all bodies, the
     form :func:`merge_history` updates."""
     rows = profiles_with_source(responses).where(F.col("username").isNotNull())
-    versions = change_versions(rows, "username", HISTORY_ORDER, TRACKED, start="fetched_at")
+    versions = change_versions(rows, "username", FETCH_ORDER, TRACKED, start="fetched_at")
     return versions.drop("fetched_at")
 
 
