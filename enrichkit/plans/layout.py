@@ -73,3 +73,10 @@ ROOT_SCHEMA = T.StructType([
 
 def user_path(parent: str | None, leaf: str) -> str:
     return f"user.{leaf}" if parent is None else f"user.{parent}.{leaf}"
+
+
+# Parsing one element at a time (for documents the typed parse rejected):
+# the user object and each nested group are read as raw JSON text first, so
+# a group of unexpected shape only loses its own leaves.
+ELEMENT_TEXT_SCHEMA = T.StructType([T.StructField("user", S)])
+USER_TEXT_SCHEMA = T.StructType([T.StructField(f.name, S) for f in USER_SCHEMA.fields])

@@ -18,8 +18,9 @@ from enrichkit.functions.keys import strip_digits
 from enrichkit.operators.components import connected_components
 from enrichkit.operators.nested import explode_records
 from enrichkit.operators.versions import change_versions, latest_per_key
-from enrichkit.plans.layout import (DOCUMENT_SCHEMA, ELEMENT_SCHEMA, INTEGER_LEAVES,
-                                    PROFILE_COLUMNS, ROOT_SCHEMA, USER_LEAVES, user_path)
+from enrichkit.plans.layout import (DOCUMENT_SCHEMA, ELEMENT_TEXT_SCHEMA, INTEGER_LEAVES,
+                                    PROFILE_COLUMNS, ROOT_SCHEMA, USER_LEAVES, USER_SCHEMA,
+                                    USER_TEXT_SCHEMA, user_path)
 from enrichkit.sources.tables import API_RESPONSES, read_table
 
 def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFra
         (F.col("_shape") & (F.col("_t_ok") | r_ok)).alias("_valid"),
         F.when(~F.col("_t_ok") & r_ok,
                F.from_json(F.col("_r.results"), T.ArrayType(T.StringType()))).alias("_raw"))
-    fallback = F.transform("_raw", lambda e: F.from_json(e, ELEMENT_SCHEMA))
+    fallback = F.transform("_raw", _element_from_text)
     ok, valid = F.col("_t_ok"), F.col("_valid")
 
     def root(name):
@@ -68,6 +69,24 @@ def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFra
     return raw.select(F.inline(F.array(out)))
 
 
+def _element_from_text(text):
+    """One ``results`` element parsed on its own into the typed element layout.
+
+    Leaves of the user object and of each nested group are taken path by
+    path: a group that is not an object only loses its own leaves, and an
+    element or user that is not an object gives NULL leaves.
+    """
+    user = F.from_json(F.from_json(text, ELEMENT_TEXT_SCHEMA).getField("user"), USER_TEXT_SCHEMA)
+    fields = []
+    for f in USER_SCHEMA.fields:
+        raw = user.getField(f.name)
+        if isinstance(f.dataType, T.StructType):
+            fields.append(F.from_json(raw, f.dataType).alias(f.name))
+        else:
+            fields.append(raw.alias(f.name))
+    return F.struct(F.struct(*fields).alias("user"))
+
+
 def _leaf(parent, leaf):
     c = F.col(f"_el.{user_path(parent, leaf)}")
     if leaf in INTEGER_LEAVES:

@@ -79,3 +79,12 @@ def test_parse_and_validate(spark):
 def test_http_error_reason(spark):
     df = responses(spark, [json.dumps(doc([{"user": USER}]))], status=429)
     assert [r["reason"] for r in validate_api_documents(df).collect()] == ["http_error"]
+
+
+def test_group_of_wrong_shape_keeps_other_fields(spark):
+    odd_user = dict(USER, location="somewhere", name=["Ann", "Lee"], username="bob7")
+    bodies = [json.dumps(doc([{"user": odd_user}, {"user": "not an object"}, {"user": USER}]))]
+    out = {(r["username"], r["cell"], r["city"], r["first"], r["large"])
+           for r in customer_profiles(responses(spark, bodies)).collect()}
+    assert out == {("bob7", "c1", None, None, "l"), (None, None, None, None, None),
+                   ("ann12", "c1", "Oslo", "Ann", "l")}
