@@ -50,7 +50,9 @@ def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFra
         (F.col("_shape") & (F.col("_t_ok") | r_ok)).alias("_valid"),
         F.when(~F.col("_t_ok") & r_ok,
                F.from_json(F.col("_r.results"), T.ArrayType(T.StringType()))).alias("_raw"))
-    fallback = F.transform("_raw", _element_from_text)
+    users = F.transform("_raw", lambda e: F.from_json(
+        F.from_json(e, ELEMENT_TEXT_SCHEMA).getField("user"), USER_TEXT_SCHEMA))
+    fallback = F.transform(users, _element_from_user_text)
     ok, valid = F.col("_t_ok"), F.col("_valid")
 
     def root(name):
@@ -69,14 +71,14 @@ def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFra
     return raw.select(F.inline(F.array(out)))
 
 
-def _element_from_text(text):
-    """One ``results`` element parsed on its own into the typed element layout.
+def _element_from_user_text(user):
+    """A ``results`` element in the typed layout, from its user object read as
+    raw text per key (for documents the typed parse rejected).
 
-    Leaves of the user object and of each nested group are taken path by
-    path: a group that is not an object only loses its own leaves, and an
-    element or user that is not an object gives NULL leaves.
+    Leaves are taken path by path: a nested group that is not an object only
+    loses its own leaves, and an element or user that is not an object gives
+    NULL leaves.
     """
-    user = F.from_json(F.from_json(text, ELEMENT_TEXT_SCHEMA).getField("user"), USER_TEXT_SCHEMA)
     fields = []
     for f in USER_SCHEMA.fields:
         raw = user.getField(f.name)
