@@ -15,20 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.functions.numeric import exact_sum, truncate_to_int
 from enrichkit.plans.customers import final_customers
+from enrichkit.plans.uploads import DATA_PREFIX
 from enrichkit.streaming.common import PURCHASE_SCHEMA, read_landing, start
 
 
-def refresh_on_arrival(spark: SparkSession, landing: str, profiles: DataFrame, counts: DataFrame,
+def refresh_on_arrival(spark: SparkSession, bucket: str, profiles: DataFrame, counts: DataFrame,
                        output: str, checkpoint: str, available_now: bool = True,
-                       keep_count: bool = False, schema=PURCHASE_SCHEMA) -> StreamingQuery:
-    """Start the refresh stream over transaction files below ``landing``.
+                       keep_count: bool = False, schema=PURCHASE_SCHEMA,
+                       prefix: str = DATA_PREFIX) -> StreamingQuery:
+    """Start the refresh stream over transaction files landing in ``bucket``.
 
-    ``landing`` is the transaction prefix (``.../src``); ``profiles`` and
+    Only files below ``prefix`` (the transaction landing prefix, ``src/``)
+    are watched; other prefixes of the bucket are ignored.  ``profiles`` and
     ``counts`` are the profile and site-count snapshots to join; ``schema``
     is the fixed layout of the landed files (``username`` and ``amount`` are
     the columns used).
     """
-    rows = read_landing(spark, landing, schema)
+    rows = read_landing(spark, f"{bucket.rstrip('/')}/{prefix.strip('/')}", schema)
     sums = rows.groupBy("username").agg(exact_sum("amount").alias("exact_total"))
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:

@@ -72,7 +72,7 @@ def test_refresh_ignores_other_prefixes(spark, scratch):
     df.write.parquet(f"{bucket}/tmp/decoy")
     for keys in (["src/a", "src/b"], ["src/c"]):
         _land(df, f"{bucket}/src", keys)
-        refresh.refresh_on_arrival(spark, f"{bucket}/src", profiles, counts, f"{scratch}/final",
+        refresh.refresh_on_arrival(spark, bucket, profiles, counts, f"{scratch}/final",
                                    f"{scratch}/ckpt").awaitTermination()
     final = {r["username"]: r["total"] for r in spark.read.parquet(f"{scratch}/final").collect()}
     # every row counts, the replay of txn 1 included: 10.50 + 10.50
