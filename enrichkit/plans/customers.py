@@ -134,6 +134,23 @@ def customer_end_to_end_snapshot(spark: SparkSession, folder: str, out_path: str
     return out_path
 
 
+def customer_end_to_end_raw_files_snapshot(spark: SparkSession, folder: str, out_path: str,
+                                           quarantine_path: str) -> None:
+    """Write the final table with spend from the raw files, and quarantine the
+    bad file lines; the lines are classified once for both outputs."""
+    from enrichkit.plans.raw_files import classify_lines, quarantine_of, totals_of_good
+    lines = read_table(spark, folder, TRANSACTION_FILES)
+    classified = classify_lines(lines).persist()
+    try:
+        quarantine_of(classified).write.mode("overwrite").parquet(quarantine_path)
+        final = final_customers(customer_profiles(read_table(spark, folder, API_RESPONSES)),
+                                site_counts(read_table(spark, folder, SITE_VISITS)),
+                                totals_of_good(classified))
+        write_snapshot(final, out_path)
+    finally:
+        classified.unpersist()
+
+
 def final_from_snapshots(spark: SparkSession, profiles_path: str, counts_path: str,
                          totals_path: str, out_path: str, keep_count: bool = False) -> None:
     """The join job over snapshots written by the three upstream jobs."""

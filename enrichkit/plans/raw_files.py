@@ -105,6 +105,16 @@ def _totals(good: DataFrame) -> DataFrame:
     return sums.select("username", truncate_to_int("_sum", "wrap").alias("total"))
 
 
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The bad lines of :func:`classify_lines` output, as written to the quarantine."""
+    return _bad(classified)
+
+
+def totals_of_good(classified: DataFrame) -> DataFrame:
+    """Per-user 32-bit totals from the good lines of :func:`classify_lines` output."""
+    return _totals(_good(classified))
+
+
 def ingest_transaction_files(lines: DataFrame) -> DataFrame:
     """Typed rows for every good line, copies under another key included."""
     return _good(classify_lines(lines))

@@ -85,6 +85,13 @@ def fetch_pages(requests: DataFrame, url_col: str = "url", timeout: float = 30.0
     return reqs.mapInPandas(_fetcher(url_col, timeout, retries, backoff), FETCH_SCHEMA)
 
 
+def fetch_and_land(requests: DataFrame, out_path: str, url_col: str = "url", **options) -> DataFrame:
+    """Fetch every URL of ``requests`` once, land the raw bodies as Parquet at
+    ``out_path`` and return the landed table (later reads never fetch again)."""
+    fetch_pages(requests, url_col, **options).write.mode("overwrite").parquet(out_path)
+    return requests.sparkSession.read.parquet(out_path)
+
+
 # ---- the same fetcher as a Spark data source --------------------------------
 
 class _UrlGroup(InputPartition):

@@ -73,3 +73,16 @@ def test_parse_json_fixed_and_inferred(spark, scratch):
     assert got == [(1, 1, "x\ny"), (2, 2, None)]
     fixed = parse_json(docs, "doc", "a long")
     assert sorted(r["doc"]["a"] for r in fixed.collect()) == [1, 2]
+
+
+def test_fetch_and_land(spark, scratch):
+    from enrichkit.sources.http import fetch_and_land
+    # a page made up for the test
+    page = os.path.join(scratch, "p.json")
+    with open(page, "w", encoding="utf-8") as fh:
+        fh.write('{"results": []}')
+    reqs = spark.createDataFrame([("file://" + page,)], "url string")
+    landed = fetch_and_land(reqs, f"{scratch}/landed", retries=0)
+    assert [r["body"] for r in landed.collect()] == ['{"results": []}']
+    os.remove(page)
+    assert [r["body"] for r in landed.collect()] == ['{"results": []}']

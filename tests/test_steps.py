@@ -96,3 +96,12 @@ def test_end_to_end_snapshot_with_and_without_intermediates(spark, sf001, scratc
     customers.customer_end_to_end_snapshot(spark, sf001, f"{scratch}/b", f"{scratch}/mid")
     assert rows(spark.read.parquet(f"{scratch}/a")) == rows(spark.read.parquet(f"{scratch}/b"))
     assert spark.read.parquet(f"{scratch}/mid/site_counts").count() > 0
+
+
+def test_raw_files_final_snapshot_with_quarantine(spark, sf001, scratch):
+    from enrichkit.plans import customers, raw_files
+    from enrichkit.sources.tables import TRANSACTION_FILES
+    customers.customer_end_to_end_raw_files_snapshot(spark, sf001, f"{scratch}/final", f"{scratch}/q")
+    assert rows(spark.read.parquet(f"{scratch}/final")) == rows(customers.customer_end_to_end_raw_files_job(spark, sf001))
+    lines = read_table(spark, sf001, TRANSACTION_FILES)
+    assert rows(spark.read.parquet(f"{scratch}/q")) == rows(raw_files.validate_transaction_files(lines))
