@@ -88,9 +88,10 @@ def _emit_closed(spark: SparkSession, root: str, batch_id: int, lateness_hours:
     closing = close < F.lit(now)
     if before is not None:
         closing = closing & (close >= F.lit(before))
-    done = (partials.groupBy("window_start", "window_end")
-            .agg(F.sum("rows").alias("on_time_rows"), F.sum("total").cast("decimal(28,2)").alias("total"))
-            .where(closing))
+    # Filter before aggregating: only windows closing now are read past the
+    # Parquet statistics, however long the stream has been running.
+    done = (partials.where(closing).groupBy("window_start", "window_end")
+            .agg(F.sum("rows").alias("on_time_rows"), F.sum("total").cast("decimal(28,2)").alias("total")))
     done.write.mode("overwrite").parquet(batch_folder(f"{root}/closed", batch_id))
 
 
