@@ -84,10 +84,12 @@ def _emit_closed(spark: SparkSession, root: str, batch_id: int, lateness_hours:
     before, now = marks["before"], marks["now"]
     if now is None:
         return
-    close = F.unix_micros("window_end") + F.lit(lateness_hours * HOUR_MICROS)
-    closing = close < F.lit(now)
+    # A window closes once input landed past its end plus the lateness.  The
+    # test is on window_end itself against constants, so it reaches the scan.
+    lateness = lateness_hours * HOUR_MICROS
+    closing = F.col("window_end") < F.timestamp_micros(F.lit(now - lateness))
     if before is not None:
-        closing = closing & (close >= F.lit(before))
+        closing = closing & (F.col("window_end") >= F.timestamp_micros(F.lit(before - lateness)))
     # Filter before aggregating: only windows closing now are read past the
     # Parquet statistics, however long the stream has been running.
     done = (partials.where(closing).groupBy("window_start", "window_end")
