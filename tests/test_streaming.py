@@ -96,6 +96,9 @@ def test_hourly_windows(spark, scratch):
     }
     closed = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/closed")
     emitted = [str(r["window_start"]) for r in closed.collect()]
-    assert len(emitted) == len(set(emitted))
+    assert emitted and len(emitted) == len(set(emitted))
+    # a window emitted as closed already had its final on-time figures
+    for r in closed.collect():
+        assert (r["on_time_rows"], r["total"]) == got[str(r["window_start"])][:2]
     late = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/late")
     assert late.count() == 3
