@@ -102,3 +102,19 @@ def test_hourly_windows(spark, scratch):
         assert (r["on_time_rows"], r["total"]) == got[str(r["window_start"])][:2]
     late = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/late")
     assert late.count() == 3
+
+
+def test_profile_tables_stream_equals_batch(spark, sf01, scratch):
+    from enrichkit.plans.profiles import profile_history, profile_upsert
+    from enrichkit.sources.tables import API_RESPONSES, read_table
+    from enrichkit.streaming import profiles as sp
+    responses = read_table(spark, sf01, API_RESPONSES)
+    cut = responses.select(F.percentile_approx(F.unix_micros("fetched_at"), [0.3, 0.7])).first()[0]
+    t = F.unix_micros("fetched_at")
+    slices = [t <= cut[0], (t > cut[0]) & (t <= cut[1]), t > cut[1]]
+    for i, cond in enumerate(slices):
+        responses.where(cond).write.parquet(f"{scratch}/land/s{i}")
+        sp.profile_tables_stream(spark, f"{scratch}/land", f"{scratch}/tables",
+                                 f"{scratch}/ckpt").awaitTermination()
+    assert rows(sp.current_profiles(spark, f"{scratch}/tables")) == rows(profile_upsert(responses))
+    assert rows(sp.profile_history_table(spark, f"{scratch}/tables")) == rows(profile_history(responses))
