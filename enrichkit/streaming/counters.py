@@ -13,10 +13,11 @@ from enrichkit.streaming.common import (PURCHASE_SCHEMA, VISIT_SCHEMA, batch_fol
 
 
 def site_counts_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-user site counts kept in streaming state; the current counts are
     rewritten to ``output`` after every micro-batch."""
-    rows = read_landing(spark, landing, VISIT_SCHEMA)
+    rows = read_landing(spark, landing, VISIT_SCHEMA, max_files_per_trigger)
     counts = rows.groupBy("username").agg(F.count("site").alias("cnt"))
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +28,8 @@ def site_counts_stream(spark: SparkSession, landing: str, output: str, checkpoin
 
 
 def transactions_dedup_stream(spark: SparkSession, landing: str, log: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Remember the first delivery of every txn_id across batches and restarts.
 
     The state is a native aggregate per txn_id holding the smallest
@@ -37,7 +39,7 @@ def transactions_dedup_stream(spark: SparkSession, landing: str, log: str, check
     ``log`` under its batch id.  :func:`dedup_totals` turns the log into
     per-user spend.
     """
-    rows = read_landing(spark, landing, PURCHASE_SCHEMA)
+    rows = read_landing(spark, landing, PURCHASE_SCHEMA, max_files_per_trigger)
     firsts = rows.groupBy("txn_id").agg(
         F.min(F.struct("landed_at", "batch_key", "username", "amount")).alias("first"))
 

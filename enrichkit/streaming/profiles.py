@@ -19,8 +19,9 @@ from enrichkit.streaming.common import RESPONSE_SCHEMA, batch_folder, read_landi
 
 
 def profile_stream_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    bodies = read_landing(spark, landing, RESPONSE_SCHEMA)
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    bodies = read_landing(spark, landing, RESPONSE_SCHEMA, max_files_per_trigger)
     root = output.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +56,8 @@ PROFILE_STREAM_INGEST_SQL = _reference_sql()
 
 
 def profile_tables_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the current-profile table and the profile history up to date as
     bodies land (in fetch order).
 
@@ -68,7 +70,7 @@ def profile_tables_stream(spark: SparkSession, landing: str, root: str, checkpoi
     from enrichkit.plans.profiles import (FETCH_ORDER, history_with_source, merge_history,
                                           profiles_with_source)
 
-    bodies = read_landing(spark, landing, RESPONSE_SCHEMA)
+    bodies = read_landing(spark, landing, RESPONSE_SCHEMA, max_files_per_trigger)
     base = root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:

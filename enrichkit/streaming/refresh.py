@@ -21,6 +21,7 @@ from enrichkit.streaming.common import PURCHASE_SCHEMA, read_landing, start
 
 def refresh_on_arrival(spark: SparkSession, bucket: str, profiles: DataFrame, counts: DataFrame,
                        output: str, checkpoint: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None,
                        keep_count: bool = False, schema=PURCHASE_SCHEMA,
                        prefix: str = DATA_PREFIX) -> StreamingQuery:
     """Start the refresh stream over transaction files landing in ``bucket``.
@@ -31,7 +32,8 @@ def refresh_on_arrival(spark: SparkSession, bucket: str, profiles: DataFrame, co
     is the fixed layout of the landed files (``username`` and ``amount`` are
     the columns used).
     """
-    rows = read_landing(spark, f"{bucket.rstrip('/')}/{prefix.strip('/')}", schema)
+    rows = read_landing(spark, f"{bucket.rstrip('/')}/{prefix.strip('/')}", schema,
+                        max_files_per_trigger)
     sums = rows.groupBy("username").agg(exact_sum("amount").alias("exact_total"))
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:

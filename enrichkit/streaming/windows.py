@@ -52,8 +52,10 @@ PARTIALS = ("window_start timestamp, window_end timestamp, rows long, total deci
 
 
 def hourly_spend_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        lateness_hours: int = 6, available_now: bool = True) -> StreamingQuery:
-    rows = read_landing(spark, landing, PURCHASE_SCHEMA).where(F.col("txn_time").isNotNull())
+                        lateness_hours: int = 6, available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    rows = (read_landing(spark, landing, PURCHASE_SCHEMA, max_files_per_trigger)
+            .where(F.col("txn_time").isNotNull()))
     root = output.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -118,3 +118,21 @@ def test_profile_tables_stream_equals_batch(spark, sf01, scratch):
                                  f"{scratch}/ckpt").awaitTermination()
     assert rows(sp.current_profiles(spark, f"{scratch}/tables")) == rows(profile_upsert(responses))
     assert rows(sp.profile_history_table(spark, f"{scratch}/tables")) == rows(profile_history(responses))
+
+
+def test_one_file_per_batch_gives_the_same_results(spark, scratch):
+    df = _purchases(spark)
+    land = f"{scratch}/src"
+    for key in ("src/c", "src/a", "src/b"):
+        _land(df, land, [key])
+    counters.transactions_dedup_stream(spark, land, f"{scratch}/log", f"{scratch}/ck1",
+                                       max_files_per_trigger=1).awaitTermination()
+    assert rows(counters.dedup_totals(spark, f"{scratch}/log")) == rows(amount_totals_dedup(df))
+    windows.hourly_spend_stream(spark, land, f"{scratch}/w", f"{scratch}/ck2",
+                                max_files_per_trigger=1).awaitTermination()
+    batches = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/w/partials")
+    assert batches.select("batch_id").distinct().count() == 3
+    got = {str(r["window_start"]): (r["on_time_rows"], r["late_rows"])
+           for r in windows.hourly_spend_result(spark, f"{scratch}/w").collect()}
+    assert got == {"2026-01-01 10:00:00": (3, 1), "2026-01-01 11:00:00": (1, 0),
+                   "2026-01-01 08:00:00": (0, 1), "2026-01-02 09:00:00": (0, 1)}
