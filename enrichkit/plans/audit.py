@@ -70,9 +70,12 @@ def join_key_audit(visits: DataFrame, purchases: DataFrame, responses: DataFrame
 def user_activity_summary(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per fact-side username: visits, distinct sites, purchase rows, spend,
     first and last activity across both tables."""
-    v = (visits.where(F.col("username").isNotNull()).groupBy("username")
-         .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("site").alias("sites"),
-              F.min("visited_at").alias("v_first"), F.max("visited_at").alias("v_last")))
+    per_site = (visits.where(F.col("username").isNotNull()).groupBy("username", "site")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("visited_at").alias("lo"),
+                     F.max("visited_at").alias("hi")))
+    v = per_site.groupBy("username").agg(
+        F.sum("n").alias("visits"), F.count("site").alias("sites"),
+        F.min("lo").alias("v_first"), F.max("hi").alias("v_last"))
     p = (purchases.where(F.col("username").isNotNull()).groupBy("username")
          .agg(F.count(F.lit(1)).alias("purchase_rows"), exact_sum("amount").alias("spend"),
               F.min("txn_time").alias("p_first"), F.max("txn_time").alias("p_last")))

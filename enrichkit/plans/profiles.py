@@ -166,8 +166,9 @@ def duplicate_profiles(responses: DataFrame) -> DataFrame:
     """(username, seed) pairs delivered by at least two distinct responses."""
     rows = profiles_with_source(responses).where(
         F.col("username").isNotNull() & F.col("seed").isNotNull())
-    return (rows.groupBy("username", "seed")
-            .agg(F.countDistinct("response_id").alias("responses"), F.count(F.lit(1)).alias("rows"))
+    per_response = rows.groupBy("username", "seed", "response_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_response.groupBy("username", "seed")
+            .agg(F.count(F.lit(1)).alias("responses"), F.sum("n").alias("rows"))
             .where(F.col("responses") >= 2))
 
 

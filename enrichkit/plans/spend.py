@@ -67,9 +67,11 @@ def top_spenders(transactions: DataFrame, n: int = 100) -> DataFrame:
 def daily_spend(transactions: DataFrame) -> DataFrame:
     """Per UTC day of txn_time over first deliveries: transactions, buyers, spend."""
     firsts = first_deliveries(transactions).withColumn("day", utc_date("txn_time"))
-    return firsts.groupBy("day").agg(F.count(F.lit(1)).alias("txn_count"),
-                                     F.countDistinct("username").alias("buyers"),
-                                     exact_sum("amount").alias("total"))
+    per_buyer = firsts.groupBy("day", "username").agg(F.count(F.lit(1)).alias("n"),
+                                                     exact_sum("amount").alias("t"))
+    return per_buyer.groupBy("day").agg(F.sum("n").alias("txn_count"),
+                                        F.count("username").alias("buyers"),
+                                        F.sum("t").cast("decimal(28,2)").alias("total"))
 
 
 def _is_late(hours: int = LATE_AFTER_HOURS):
@@ -85,12 +87,19 @@ def late_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def transactions_by_file(transactions: DataFrame) -> DataFrame:
-    """Per landed file (batch_key): rows, distinct ids, spend, landing times, late rows."""
-    return transactions.groupBy("batch_key").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("txn_id").alias("txn_ids"),
-        exact_sum("amount").alias("total"), F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-        F.count(F.when(_is_late(), 1)).alias("late_rows"))
+    """Per landed file (batch_key): rows, distinct ids, spend, landing times, late rows.
+
+    Aggregated per (file, txn_id) and then per file, so the distinct id count
+    needs no copy of the rows.
+    """
+    per_id = transactions.groupBy("batch_key", "txn_id").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("t"),
+        F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"),
+        F.count(F.when(_is_late(), 1)).alias("late"))
+    return per_id.groupBy("batch_key").agg(
+        F.sum("n").alias("rows"), F.count("txn_id").alias("txn_ids"),
+        F.sum("t").cast("decimal(28,2)").alias("total"), F.min("lo").alias("first_landed"),
+        F.max("hi").alias("last_landed"), F.sum("late").alias("late_rows"))
 
 
 def spend_quantiles(transactions: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

@@ -29,9 +29,16 @@ def site_counts_dedup(visits: DataFrame) -> DataFrame:
 
 
 def visits_per_site(visits: DataFrame) -> DataFrame:
-    """Per non-NULL site: visit rows and distinct non-NULL visitors."""
-    return (visits.where(F.col("site").isNotNull()).groupBy("site")
-            .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("username").alias("visitors")))
+    """Per non-NULL site: visit rows and distinct non-NULL visitors.
+
+    Two plain aggregates (per site and user, then per site) instead of a
+    distinct count next to a plain one, which Spark would plan by copying
+    every row once per aggregate before the shuffle.
+    """
+    per_user = (visits.where(F.col("site").isNotNull()).groupBy("site", "username")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return per_user.groupBy("site").agg(F.sum("n").alias("visits"),
+                                        F.count("username").alias("visitors"))
 
 
 def approx_distinct_visitors_per_site(visits: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -73,12 +80,22 @@ def distinct_sites_per_user(visits: DataFrame) -> DataFrame:
 
 
 def daily_active_visitors(visits: DataFrame) -> DataFrame:
-    """Per UTC day: distinct visits, those with a site, distinct visitors."""
+    """Per UTC day: distinct visits, those with a site, distinct visitors.
+
+    Copies of a visit share its visit_id and are identical, so visits are
+    first reduced to one row each, then counted per (day, user) and per day:
+    three plain aggregates, each smaller than the last, instead of three
+    distinct counts that would copy every row three times.
+    """
     v = visits.select("visit_id", "username", "site", utc_date("visited_at").alias("day"))
-    return v.groupBy("day").agg(
-        F.countDistinct("visit_id").alias("visits"),
-        F.countDistinct(F.when(F.col("site").isNotNull(), F.col("visit_id"))).alias("with_site"),
-        F.countDistinct("username").alias("visitors"))
+    one = v.groupBy("day", "visit_id").agg(
+        F.min("username").alias("username"),
+        F.max(F.col("site").isNotNull().cast("int")).alias("has_site"))
+    per_user = one.groupBy("day", "username").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.sum("has_site").alias("s"))
+    return per_user.groupBy("day").agg(F.sum("n").alias("visits"),
+                                       F.sum("s").cast("long").alias("with_site"),
+                                       F.count("username").alias("visitors"))
 
 
 def site_counts_snapshot(spark, fmt: str, options: dict, env_mapping: dict, out_path: str) -> None:

@@ -33,3 +33,12 @@ def test_final_table_plan_is_jvm_only_and_drops_count_join(spark, sf001, capsys)
 def test_count_join_kept_when_asked(spark, sf001, capsys):
     text = plan_text(customers.final_customers_with_count_job(spark, sf001), capsys)
     assert "site_visits" in text
+
+
+def test_reports_need_no_row_copies_for_distinct_counts(spark, sf001, capsys):
+    from enrichkit.plans import audit, profiles
+    jobs = [visits.visits_per_site_job, visits.daily_active_visitors_job, spend.daily_spend_job,
+            spend.transactions_by_file_job, audit.user_activity_summary_job,
+            profiles.duplicate_profiles_job]
+    for job in jobs:
+        assert "Expand" not in plan_text(job(spark, sf001), capsys), job.__name__
