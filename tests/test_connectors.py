@@ -8,6 +8,7 @@ from enrichkit.plans.visits import site_counts
 
 
 def test_missing_settings_reported_together_without_values():
+    # setting names and values made up for the test
     mapping = {"sfUrl": "WH_URL", "sfUser": "WH_USER", "sfPassword": "WH_PASSWORD"}
     env = {"WH_URL": "jdbc:example", "WH_PASSWORD": ""}
     with pytest.raises(MissingSettings) as err:
