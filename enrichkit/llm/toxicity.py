@@ -178,7 +178,7 @@ def evidence(found: Iterable[set[str]], toxic: np.ndarray) -> dict[str, float]:
     return out
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 0) -> Model:
+def train(texts: list[str], toxic: np.ndarray, steps: int = 240, seed: int = 0) -> Model:
     """Fit a model on labelled texts.  Without a toxic or a clean text, all scores are low."""
     toxic = np.asarray(toxic, np.float32)
     first = np.arange(len(texts)) % 2 == 0
@@ -196,6 +196,8 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 0)
     starts, windows = np.cumsum([0, *map(len, held)]), np.concatenate(held)
     clean = np.flatnonzero(toxic[rest] == 0)
     rng, moments, step = np.random.default_rng(seed), {}, 0
+    batches = -(-(len(rest) + len(clean)) // 384)
+    epochs = max(2, steps // batches)
     for epoch in range(epochs):
         # The most suspicious window stands for its text: first by its evidence, then by the network's own score.
         if epoch in (0, epochs // 2):
@@ -204,7 +206,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 0)
         # Clean texts add one at random.
         x = windows[worst + rng.integers(starts[clean], starts[clean + 1]).tolist()]
         y = np.concatenate([toxic[rest], np.zeros(len(clean), np.float32)])
-        for part in np.array_split(rng.permutation(len(x)), max(1, len(x) // 384)):
+        for part in np.array_split(rng.permutation(len(x)), batches):
             _, slopes = model.network.gradients(np.ascontiguousarray(x[part].swapaxes(0, 1)), y[part])
             step += 1
             for name, slope in slopes.items():
