@@ -120,7 +120,7 @@ def without_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) ->
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, list] = {}
-            for value, group in zip(batch.column(0), batch.column(1).to_pylist()):
+            for value, group in zip(batch.column(1), batch.column(2).to_pylist()):
                 found.setdefault(group, []).append(run_hashes(word_hashes(words_of(value.as_py())), block))
             for group, runs in found.items():
                 reference = np.concatenate([np.arange(len(r)) % block == 0 for r in runs])
@@ -158,7 +158,8 @@ def without_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) ->
             out.append((None if pd.isna(doc_id) else int(doc_id), len(words), int(gone.sum()), b" ".join(left).decode()))
         return pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "text"]).astype({"doc_id": "Int64"})
 
-    near = rows.select("text", "grp").mapInArrow(probes, message).groupBy("bucket").applyInPandas(lambda sent: probe.answer(sent), ANSWER)
+    # All three passes read the same columns, so that they share one shuffle of the texts.
+    near = rows.mapInArrow(probes, message).groupBy("bucket").applyInPandas(lambda sent: probe.answer(sent), ANSWER)
     repeated = (rows.groupBy("grp").cogroup(near.groupBy("grp")).applyInPandas(windows, message)
                 .groupBy("bucket").applyInPandas(lambda sent: whole.answer(sent), ANSWER))
     return (rows.groupBy("grp").cogroup(repeated.groupBy("grp"))
