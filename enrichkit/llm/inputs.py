@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrichkit.sources.tables import scan_parquet, table_path
 
@@ -23,3 +24,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def tokenizer_path(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def text_digest() -> Column:
+    """A digest that equal texts share; a null text counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def document_key(digest: Column | None = None) -> Column:
+    """Names a document by id and text: never null, and in the order of ids, with null ids last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("id"),
+                    (text_digest() if digest is None else digest).alias("digest"))

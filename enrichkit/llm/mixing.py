@@ -154,7 +154,7 @@ def mix_sources(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
         return rated.select("doc_id", "source", "size", "n", "source_size", "target", F.col("sure").alias("copies"))
     chosen = decided.select(F.struct("doc_id", "source", "size").alias("unit"), F.col("chance").cast("long").alias("once"))
     return (rated.withColumn("own", F.struct("doc_id", "source", "size"))
-            .join(chosen, F.col("own").eqNullSafe(F.col("unit")))
+            .join(chosen, F.col("own") == F.col("unit"))
             .select("doc_id", "source", "size", "n", "source_size", "target", (F.col("sure") + F.col("once")).alias("copies")))
 
 
@@ -162,8 +162,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
     mix = mix_sources(docs).where("copies > 0").select(
         F.struct("doc_id", "source", "size").alias("_unit"), F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
+    # Structs are equal if their fields are, null ones included.
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source"), n_words().alias("size"))
-    return (docs.withColumn("_own", own).join(mix, F.col("_own").eqNullSafe(F.col("_unit")))
+    return (docs.withColumn("_own", own).join(mix, F.col("_own") == F.col("_unit"))
             .withColumn("_copy", F.explode("_copies")).select(*docs.columns))
 
 

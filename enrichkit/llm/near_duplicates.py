@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from enrichkit.config import materialize
-from enrichkit.llm.inputs import table
+from enrichkit.llm.inputs import document_key, table, text_digest
 from enrichkit.llm.word_hashes import mixed, run_hashes, word_hashes, words_of
 from enrichkit.operators.components import connected_components
 
@@ -91,11 +91,6 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(np.sum(1 / (sum_b[at] / wb[common] + (sum_a[-1] - sum_a[at]) / wa[common])))
 
 
-def text_key():
-    """A digest that equal texts share; a null text counts as empty."""
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-
-
 def _signed(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +108,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                         ["doc_id", "text_key", "bands"])
                     runs, start, held = [], row + 1, 0
 
-    return (docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+    return (docs.select(F.col("doc_id").cast("long"), text_digest().alias("text_key"), "text")
             .mapInArrow(sign, "doc_id long, text_key binary, bands array<long>"))
 
 
@@ -152,7 +147,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = materialize(members.join(shared, "bucket"), "near-buckets")
 
     # One copy of each text that has to be compared, found by its own id so that copies don't meet in a task.
-    wanted = buckets.select(F.col("text_key").alias("key"), F.col("doc_id").alias("id")).distinct()
+    wanted = buckets.select(document_key(F.col("text_key")).alias("wanted")).distinct()
     held = materialize(_texts(docs, wanted), "near-texts")
 
     buckets = buckets.select("bucket", "text_key", F.col("text_key").alias("class_key"))
@@ -187,19 +182,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    own = docs.select(F.col("doc_id").cast("long").alias("own_id"), text_key().alias("own_key"), "text")
-    return (own.join(wanted, own["own_id"].eqNullSafe(wanted["id"]) & (own["own_key"] == wanted["key"]), "left_semi")
-            .dropDuplicates(["own_id", "own_key"]).select(F.col("own_key").alias("key"), "text"))
+    held = docs.select(document_key().alias("own"), "text").join(wanted, F.col("own") == F.col("wanted"), "left_semi")
+    return held.dropDuplicates(["own"]).select(F.col("own.digest").alias("key"), "text")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id (null ids last), then digest."""
-    classes = near_duplicate_classes(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    kept = classes.groupBy("class_key").agg(F.min(order).alias("_kept")).select("_kept")
-    own = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"),
-                   text_key().alias("text_key"))
-    return (docs.withColumn("_own", own).join(kept, F.col("_own").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = (near_duplicate_classes(docs).groupBy("class_key")
+            .agg(F.min(document_key(F.col("text_key"))).alias("_kept")).select("_kept"))
+    return (docs.withColumn("_own", document_key()).join(kept, F.col("_own") == F.col("_kept"), "left_semi")
             .dropDuplicates(["_own"]).select(*docs.columns))
 
 

@@ -10,21 +10,15 @@ Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.config import materialize
-from enrichkit.llm.inputs import table
+from enrichkit.llm.inputs import document_key, table
 
 RUN_LINES = 3
 
 
-def document_key() -> Column:
-    """Names a document by id and text, in the order in which documents count as earlier."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("id"),
-                    F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"))
-
-
 def repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     """The lines to delete: one row ``key, gone`` (positions from 0) for each document that has any.
 
@@ -72,7 +66,7 @@ def without_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     gone = repeated_lines(docs, run).select(F.col("key").alias("_repeated"), F.col("gone").alias("_gone"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
-    joined = docs.withColumn("_key", document_key()).join(gone, F.col("_key").eqNullSafe(F.col("_repeated")), "left")
+    joined = docs.withColumn("_key", document_key()).join(gone, F.col("_key") == F.col("_repeated"), "left")
     cleaned = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text"))
