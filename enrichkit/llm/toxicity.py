@@ -12,7 +12,6 @@ that it learns how far to trust evidence from texts it hasn't seen.
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -27,7 +26,7 @@ from enrichkit.llm.word_bpe import Table
 WINDOW, STRIDE = 32, 16
 HIDDEN, INPUTS = 8, 2
 # Labelled texts that training takes at most; the driver holds them.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 # Texts that must hold a word or n-gram before it counts as evidence.
 LEAST_TEXTS = 4
 # Words scored at once; bounds the memory of a Python worker.
@@ -182,10 +181,10 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 240, seed: int = 0)
     """Fit a model on labelled texts.  Without a toxic or a clean text, all scores are low."""
     toxic = np.asarray(toxic, np.float32)
     first = np.arange(len(texts)) % 2 == 0
-    words = [{normal(w) for w in text.split()} for text in texts]
-    grams = functools.cache(n_grams)
-    learn = lambda rows: (evidence((words[i] for i in rows), toxic[rows]),
-                          evidence((set().union(*map(grams, words[i])) for i in rows), toxic[rows]))
+    words = lambda i: {normal(w) for w in texts[i].split()}
+    # One text's features at a time, so that the driver holds little more than the counts.
+    learn = lambda rows: (evidence(map(words, rows), toxic[rows]),
+                          evidence((set().union(*map(n_grams, words(i))) for i in rows), toxic[rows]))
     model = Model({}, {}, Network(seed))
     if not 0 < toxic.sum() < len(toxic):
         model.network.weights["bias"][:] = -3
