@@ -64,7 +64,7 @@ def fingerprints(rows: DataFrame, keys: list[str], text: str = "text") -> DataFr
 def combined(a: str, b: str, sign: int = 1) -> Column:
     """The fingerprint of two documents' paragraphs together, or, with ``sign`` -1, of those of ``a`` without ``b``'s."""
     return F.transform(F.arrays_zip(F.col(a).alias("a"), F.col(b).alias("b")), lambda x, i: F.when(
-        F.between(i, F.lit(1), F.lit(IDENTITY_LANES)), (x["a"] + sign * x["b"]).bitwiseAND(F.lit(LOW)))
+        i.between(1, IDENTITY_LANES), (x["a"] + sign * x["b"]).bitwiseAND(F.lit(LOW)))
         .otherwise(x["a"] + sign * x["b"]))
 
 

@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 share no band with a probability of 3 in 100,000.
 BANDS, BAND_SIZE = 20, 4
 # Texts of a bucket that are compared with all others in a round.
-LEADERS = 4
+LEADERS = 8
 # Words signed at once; bounds the memory of a Python worker.
 SLICE_WORDS = 200_000
 
@@ -76,9 +76,12 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     It is the sum over common elements d of 1 / sum over all elements e of
     max(a[e] / a[d], b[e] / b[d]).
     """
+    if not len(a[0]) or not len(b[0]):
+        return float(len(a[0]) == len(b[0]))
+    if a[1].max() == b[1].max() == 1:  # the usual Jaccard similarity
+        shared = int((a[0][np.minimum(np.searchsorted(a[0], b[0]), len(a[0]) - 1)] == b[0]).sum())
+        return shared / (len(a[0]) + len(b[0]) - shared)
     every = np.union1d(a[0], b[0])
-    if not len(every):
-        return 1.0
     wa, wb = np.zeros(len(every)), np.zeros(len(every))
     wa[np.searchsorted(every, a[0])], wb[np.searchsorted(every, b[0])] = a[1], b[1]
     common = (wa > 0) & (wb > 0)
@@ -120,7 +123,7 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     return total
 
 
-@functools.lru_cache(maxsize=16)
+@functools.lru_cache(maxsize=2_000)
 def _recent_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     return weighted_runs(text)
 
@@ -128,7 +131,7 @@ def _recent_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
 @F.pandas_udf(BooleanType())
 def near(leaders: pd.Series, others: pd.Series) -> pd.Series:
     """Whether two texts are near duplicates."""
-    return pd.Series([similarity(_recent_runs(a or ""), weighted_runs(b)) >= SIMILARITY
+    return pd.Series([similarity(_recent_runs(a), _recent_runs(b)) >= SIMILARITY
                       for a, b in zip(leaders, others)], dtype=bool)
 
 
@@ -153,8 +156,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = buckets.select("bucket", "text_key", F.col("text_key").alias("class_key"))
     links, classes = None, held.select(F.col("key").alias("node"), F.col("key").alias("component"))
     while True:
-        # Several leaders at once, each the first by an order of its own, make for few rounds.
-        first = [F.min(F.struct(F.xxhash64("text_key", F.lit(i)), "text_key", "class_key")) for i in range(LEADERS)]
+        # Leaders come from random classes, so most are texts that have no class yet, not members of a large one.
+        first = [F.min(F.struct(F.xxhash64("class_key", F.lit(i)), "text_key", "class_key")) for i in range(LEADERS)]
         leaders = (buckets.groupBy("bucket").agg(F.array(*first).alias("leaders"),
                                                  F.min("class_key").alias("least"), F.max("class_key").alias("most"))
                    .where(F.col("least") != F.col("most")).select("bucket", "leaders"))
