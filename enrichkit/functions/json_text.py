@@ -37,19 +37,18 @@ def parse_strict(col, schema: T.StructType) -> Column:
     return F.from_json(as_col(col), with_corrupt(schema), STRICT)
 
 
+LAST = '{"last":true}'
 JSON_SPACE = " \t\n\r"
 
 
 def object_shaped(col) -> Column:
-    """The text starts with ``{`` and ends with ``}`` (outer JSON white space aside).
+    """The text is one JSON object and nothing else (outer JSON white space aside).
 
-    Only the two ends are looked at, so the cost does not grow with the body.
+    The reader stops after the first value, so the text is read as the first
+    element of an array that a mark follows: only if the array ends in that
+    mark, as its second element, was there exactly one value.
     """
     trimmed = F.btrim(as_col(col), F.lit(JSON_SPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
-def parsed_ok(parsed: Column, text) -> Column:
-    """True when ``parsed`` (from :func:`parse_strict`) read exactly one object."""
-    return (parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-            & object_shaped(text))
+    marked = F.from_json(F.concat(F.lit("["), trimmed, F.lit(f",{LAST}]")), "array<string>", STRICT)
+    return (trimmed.startswith("{") & trimmed.endswith("}")
+            & F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1)) == LAST), F.lit(False)))

@@ -94,13 +94,14 @@ def approx_active_users(visits: DataFrame, purchases: DataFrame, lg_k: int = 16)
     Both tables feed one aggregate (tagged by source), so no join is needed.
     DataSketches HLL sketches (``hll_sketch_agg``) are built per partition
     and merged; ``lg_k=16`` gives a relative standard error near 0.4%, well
-    inside a 2% error.
+    inside a 2% error.  Sketches skip empty strings, so every name goes in with
+    a letter before it.
     """
     both = (visits.select(F.lit(True).alias("v"), "username")
             .unionByName(purchases.select(F.lit(False).alias("v"), "username")))
 
     def estimate(which):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(which, F.col("username")), lg_k))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(which, F.concat(F.lit("u"), "username")), lg_k))
 
     return both.agg(estimate(F.col("v")).cast("double").alias("visitors"),
                     estimate(~F.col("v")).cast("double").alias("buyers"))

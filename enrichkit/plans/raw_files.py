@@ -27,8 +27,11 @@ FIELDS = ["txn_id", "username", "amount", "txn_time"]
 
 # One CSV field: a quoted run (doubled quotes inside) or a run without
 # commas and quotes.  A good line is exactly four of them.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-CSV_LINE = rf'^({_FIELD}),({_FIELD}),({_FIELD}),({_FIELD})$'
+# Possessive, so that a long field takes no more of the stack than a short one.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+CSV_LINE = "^" + ",".join([_FIELD] * len(FIELDS)) + "$"
+# The same for engines without possessive repetition.
+CSV_LINE_SQL = CSV_LINE.replace("*+", "*")
 
 WHOLE = r"^[+-]?[0-9]+$"
 MONEY = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})$"
@@ -37,10 +40,6 @@ LINE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FIELDS])
 GOOD_COLUMNS = ["file_key", "line_no", "txn_id", "username", "amount", "txn_time"]
 
 
-# Fields of a line already known to match CSV_LINE, found in one pass.
-CSV_FIELDS = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
-
-
 def _unquote(field: Column) -> Column:
     """Strip surrounding quotes and undouble inner ones; an empty field is NULL."""
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
@@ -64,7 +63,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     split = body.select(
         "file_key", "line_no", "line", is_csv.alias("_csv"), blank.alias("_blank"),
         F.when(is_csv & ~blank & F.col("line").rlike(CSV_LINE),
-               F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELDS), 1)).alias("_f"),
+               F.array(*[F.regexp_extract("line", CSV_LINE, i + 1) for i in range(len(FIELDS))])).alias("_f"),
         F.when(~is_csv & ~blank, parse_strict("line", LINE_SCHEMA)).alias("_j"))
     json_ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & object_shaped("line"))
     shaped = split.select(
@@ -176,7 +175,7 @@ def amount_totals_from_files_job(spark, folder):
 # ---- reference SQL (DuckDB) over the input tables, used by the tests -------
 
 def _field_sql(i: int) -> str:
-    raw = f"regexp_extract(line, '{CSV_LINE}', {i})"
+    raw = f"regexp_extract(line, '{CSV_LINE_SQL}', {i})"
     unq = (f"CASE WHEN starts_with({raw}, '\"') "
            f"THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END")
     return f"nullif({unq}, '')"
@@ -196,7 +195,7 @@ shaped AS (
                      AND regexp_full_match(line, '\\s*\\{{[\\s\\S]*\\}}\\s*'), false) AS j_ok
   FROM base),
 vals AS (
-  SELECT *, CASE WHEN is_csv THEN regexp_full_match(line, '{CSV_LINE}') ELSE j_ok END AS shape_ok,
+  SELECT *, CASE WHEN is_csv THEN regexp_full_match(line, '{CSV_LINE_SQL}') ELSE j_ok END AS shape_ok,
          {csv_vals}, {json_vals}
   FROM shaped),
 typed AS (

@@ -48,11 +48,12 @@ def approx_distinct_visitors_per_site(visits: DataFrame, lg_k: int = 14) -> Data
     are built per input partition and merged after the shuffle, so no
     (site, user) pair is ever shuffled.  ``lg_k=14`` gives a relative
     standard error of about 0.8%, keeping every site well inside 5%; small
-    sites stay in the sketch's exact list mode.
+    sites stay in the sketch's exact list mode.  Sketches skip empty strings, so
+    every name goes in with a letter before it.
     """
     return (visits.where(F.col("site").isNotNull()).groupBy("site")
             .agg(F.count(F.lit(1)).alias("visits"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "username"), lg_k))
                  .cast("double").alias("approx_visitors")))
 
 

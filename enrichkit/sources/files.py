@@ -20,12 +20,13 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTION_
              **options: str) -> DataFrame:
     """Read CSV files with a header line and a fixed schema (no inference).
 
-    Values are kept verbatim (no white-space trimming).  Malformed rows fail the read (``FAILFAST``) unless ``mode`` is given;
+    Values are kept verbatim (no white-space trimming), doubled quotes stand for
+    one, and a header whose columns are in another order fails the read.  Malformed rows fail the read (``FAILFAST``) unless ``mode`` is given;
     for line-level quarantine of dirty files use
     :mod:`enrichkit.plans.raw_files` instead.
     """
     opts = {"header": "true", "mode": "FAILFAST", "timestampFormat": TIME_FORMAT,
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+            "escape": '"', "enforceSchema": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     opts.update(options)
     return spark.read.schema(schema).options(**opts).csv(path)
 

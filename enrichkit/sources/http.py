@@ -11,6 +11,7 @@ job.  Fetching is not repeatable, so land the result (for instance with
 
 from __future__ import annotations
 
+import http.client
 import json
 import sys
 import time
@@ -44,7 +45,7 @@ def _fetch_one(url: str, timeout: float, retries: int, backoff: float):
             if e.code < 500 and e.code != 429:
                 return e.code, e.headers.get("Content-Type") if e.headers else None, body, None
             last = (e.code, e.headers.get("Content-Type") if e.headers else None, body, None)
-        except (urllib.error.URLError, OSError, ValueError) as e:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as e:
             last = (None, None, None, f"{type(e).__name__}: {e}")
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))

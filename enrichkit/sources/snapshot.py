@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 
 def _norm(p: str) -> str:
-    p = p.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") and not p.startswith("file://") else p
+    """One spelling for all of a path's: no local scheme, doubled slashes or dots."""
+    scheme, _, rest = p.rpartition("://")
+    if not scheme and p.startswith("file:"):
+        rest = p[len("file:"):]
+    return (f"{scheme}://" if scheme not in ("", "file") else "") + posixpath.normpath(re.sub("^/+", "/", rest))
 
 
 def _overlaps(a: str, b: str) -> bool:

@@ -1,10 +1,7 @@
-from enrichkit.sources.tables import spread
+from enrichkit.sources.tables import read_table
 
 
-def test_spread_only_widens_small_inputs(spark):
-    target = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == target
-    wide = spark.range(100).repartition(target * 2)
-    assert spread(wide) is wide
-    assert sorted(r[0] for r in spread(small).collect()) == list(range(100))
+def test_tables_are_never_dealt_anew(spark, scratch):
+    spark.range(100).coalesce(1).write.parquet(f"{scratch}/api_responses.parquet")
+    plan = read_table(spark, scratch, "api_responses")._jdf.queryExecution().toString()
+    assert "Repartition" not in plan and "Exchange" not in plan
