@@ -33,9 +33,10 @@ def _features() -> Column:
     clear = lambda h: F.shiftleft(F.shiftright(h, 1), 1)
 
     def of_paragraph(paragraph: Column) -> Column:
-        words = F.split(paragraph, " ")
-        pairs = F.transform(words, lambda word, i: clear(F.xxhash64(word, F.get(words, i - 1))))
-        return F.concat(F.array(clear(F.xxhash64(paragraph)).bitwiseOR(F.lit(1))), pairs)
+        # The words are an element of an array here, so that they are split once and not again for each word.
+        pairs = F.transform(F.array(F.split(paragraph, " ")), lambda words: F.transform(
+            words, lambda word, i: clear(F.xxhash64(word, F.get(words, i - 1)))))
+        return F.concat(F.array(clear(F.xxhash64(paragraph)).bitwiseOR(F.lit(1))), F.flatten(pairs))
 
     return F.flatten(F.transform(F.split("_text", "\n"), of_paragraph))
 
