@@ -11,10 +11,14 @@ similarity.  A run stops once its next arrival is later than all components'
 earliest.  Bands of components put similar texts into common buckets.
 
 Exact copies are one text from the start.  In each bucket a few texts, the
-leaders, are compared with all others and then leave the bucket; buckets whose
-texts are already in one class are done.  So the comparisons grow with the size of a
-bucket of similar texts, not with its square, and no link between two classes
-is missed.
+leaders, are first compared with all others and then leave the bucket.  Buckets
+whose texts are then in one class are done, as most are, so their comparisons
+grow with the size of a bucket, not with its square.
+
+The others hold texts that are alike, but not near duplicates of a leader, such
+as much edited copies of one page.  They are dealt into parts of bounded size,
+and each two parts of a bucket meet in a task, which finds common runs through
+an index.  So no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -38,8 +42,10 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share no band with a probability of 3 in 100,000.
 BANDS, BAND_SIZE = 20, 4
-# Texts of a bucket that are compared with all others in a round.
+# Texts of a bucket that are compared with all others first.
 LEADERS = 8
+# Characters in a part of a bucket; bounds what a task holds at once.
+PART_CHARS = 500_000
 # Words signed at once; bounds the memory of a Python worker.
 SLICE_WORDS = 200_000
 
@@ -135,6 +141,70 @@ def near(leaders: pd.Series, others: pd.Series) -> pd.Series:
                       for a, b in zip(leaders, others)], dtype=bool)
 
 
+def links_within(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join all classes with near duplicates between the parts ``low`` and ``high``.
+
+    ``rows`` has ``low, high, part, text_key, class_key, text``.  Texts that a
+    link has joined already get no second one.
+    """
+    runs = [weighted_runs(text) for text in rows["text"]]
+    sizes = np.array([len(r) for r, _ in runs])
+    every, ids = np.unique(np.concatenate([r for r, _ in runs]), return_inverse=True)
+    order = np.argsort(ids, kind="stable")
+    holders, counts = np.repeat(np.arange(len(runs)), sizes)[order], np.concatenate([n for _, n in runs]).astype(float)[order]
+    held_by = np.bincount(ids, minlength=len(every))
+    starts, offsets = np.cumsum(held_by) - held_by, np.cumsum(sizes) - sizes
+    totals = np.array([n.sum() for _, n in runs], dtype=float)
+    once = totals == sizes
+    label = pd.factorize(rows["class_key"].map(bytes))[0]
+    part, keys, links = rows["part"].to_numpy(), rows["text_key"].to_numpy(), []
+    partner = part == rows["high"].iloc[0]
+    for i in np.flatnonzero(part == rows["low"].iloc[0]):
+        wanted = partner & (label != label[i])
+        if not wanted.any():
+            continue
+        own = ids[offsets[i]:offsets[i] + sizes[i]]
+        near_ones = np.zeros(len(runs), bool)
+        if once[i]:  # against texts without repeated runs, counting the common ones is enough
+            shared = np.bincount(np.concatenate([holders[:0], *(holders[a:a + n] for a, n in zip(starts[own], held_by[own]))]),
+                                 minlength=len(runs))
+            near_ones = wanted & once & (shared >= SIMILARITY * (sizes[i] + sizes - shared) - 1e-6)
+            wanted = wanted & ~once
+        if wanted.any():
+            reach = held_by[own]
+            at = np.arange(reach.sum()) + np.repeat(starts[own] - np.cumsum(reach) + reach, reach)
+            asked = wanted[holders[at]]
+            other, theirs, ours = holders[at][asked], counts[at][asked], np.repeat(runs[i][1], reach)[asked]
+            # Never below the similarity: of the larger ratios in its sums, this takes the first text's for all common runs.
+            apart = totals - np.bincount(other, theirs, len(runs))
+            most = np.bincount(other, 1 / (totals[i] / ours + apart[other] / theirs), len(runs))
+            near_ones |= wanted & (most >= SIMILARITY - 1e-9)
+        for j in np.flatnonzero(near_ones):
+            if label[j] != label[i] and similarity(runs[i], runs[j]) >= SIMILARITY:
+                links.append((keys[i], keys[j]))
+                label[label == label[j]] = label[i]
+    return pd.DataFrame(links, columns=["src", "dst"])
+
+
+def _links_between_parts(buckets: DataFrame, held: DataFrame) -> DataFrame:
+    """Links between texts of different classes in a bucket: ``src, dst``.
+
+    ``buckets`` has ``bucket, text_key, class_key``; ``held`` has each text and its ``key``.
+    """
+    sizes = held.select(F.col("key").alias("text_key"), F.length("text").alias("chars"))
+    parts = (buckets.join(sizes, "text_key").groupBy("bucket")
+             .agg(F.min("class_key").alias("least"), F.max("class_key").alias("most"), F.sum("chars").alias("chars"))
+             .where(F.col("least") != F.col("most"))
+             .select("bucket", F.ceil((F.col("chars") + 1) / PART_CHARS).alias("parts")))
+    dealt = (buckets.join(parts, "bucket")
+             .withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("bucket", "text_key", "class_key", "part", F.least("part", "other").alias("low"),
+                     F.greatest("part", "other").alias("high")))
+    return (dealt.join(held.select(F.col("key").alias("text_key"), "text"), "text_key")
+            .groupBy("bucket", "low", "high").applyInPandas(links_within, "src binary, dst binary").distinct())
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of near duplicates of each document.
 
@@ -153,31 +223,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = buckets.select(document_key(F.col("text_key")).alias("wanted")).distinct()
     held = materialize(_texts(docs, wanted), "near-texts")
 
-    buckets = buckets.select("bucket", "text_key", F.col("text_key").alias("class_key"))
-    links, classes = None, held.select(F.col("key").alias("node"), F.col("key").alias("component"))
-    while True:
-        # Leaders come from random classes, so most are texts that have no class yet, not members of a large one.
-        first = [F.min(F.struct(F.xxhash64("class_key", F.lit(i)), "text_key", "class_key")) for i in range(LEADERS)]
-        leaders = (buckets.groupBy("bucket").agg(F.array(*first).alias("leaders"),
-                                                 F.min("class_key").alias("least"), F.max("class_key").alias("most"))
-                   .where(F.col("least") != F.col("most")).select("bucket", "leaders"))
-        open_ = materialize(buckets.join(leaders, "bucket"), "near-open")
-        if open_.isEmpty():
-            break
-        pairs = (open_.select("text_key", "class_key", F.explode("leaders").alias("leader"))
-                 .where(F.col("class_key") != F.col("leader.class_key"))
-                 .select(F.least("leader.text_key", "text_key").alias("src"),
-                         F.greatest("leader.text_key", "text_key").alias("dst")).distinct())
-        found = (pairs.join(held.select(F.col("key").alias("src"), F.col("text").alias("a")), "src")
-                 .join(held.select(F.col("key").alias("dst"), F.col("text").alias("b")), "dst")
-                 .where(near("a", "b")).select("src", "dst"))
-        found = materialize(found, "near-links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            classes = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-        buckets = (open_.where(~F.exists("leaders", lambda x: x["text_key"] == F.col("text_key")))
-                   .select("bucket", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
-                   .select("bucket", "text_key", F.coalesce("component", "text_key").alias("class_key")))
+    # Leaders are the same texts in most buckets of a group, so that few pairs differ.
+    first = [F.min(F.struct(F.xxhash64("text_key", F.lit(i)), "text_key")) for i in range(LEADERS)]
+    leaders = buckets.groupBy("bucket").agg(F.array(*first).alias("leaders"))
+    led = materialize(buckets.join(leaders, "bucket"), "near-led")
+    pairs = (led.select("text_key", F.explode("leaders.text_key").alias("leader")).where(F.col("text_key") != F.col("leader"))
+             .select(F.least("leader", "text_key").alias("src"), F.greatest("leader", "text_key").alias("dst")).distinct())
+    links = materialize(pairs.join(held.select(F.col("key").alias("src"), F.col("text").alias("a")), "src")
+                        .join(held.select(F.col("key").alias("dst"), F.col("text").alias("b")), "dst")
+                        .where(near("a", "b")).select("src", "dst"), "near-links")
+    nodes = held.select(F.col("key").alias("node"))
+    classes = connected_components(nodes, links)
+
+    rest = (led.where(~F.exists("leaders", lambda x: x["text_key"] == F.col("text_key"))).select("bucket", "text_key")
+            .join(classes.select(F.col("node").alias("text_key"), F.col("component").alias("class_key")), "text_key"))
+    more = materialize(_links_between_parts(rest, held), "near-links")
+    if not more.isEmpty():
+        classes = connected_components(nodes, links.unionByName(more))
     joined = (signed.select("doc_id", "text_key").join(classes, signed["text_key"] == classes["node"], "left")
               .select("doc_id", "text_key", F.coalesce("component", "text_key").alias("class_key")))
     ids = joined.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))

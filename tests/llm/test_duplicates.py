@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
-from enrichkit.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
+from enrichkit.llm.near_duplicates import (links_within, near_duplicate_classes, similarity, weighted_runs,
+                                           without_near_duplicates)
 from enrichkit.llm.repeated_lines import without_repeated_lines
 from enrichkit.llm.repeated_passages import without_repeated_passages
 
@@ -49,6 +51,28 @@ def test_classes_join_all_similar_texts(docs, texts):
     assert kept.count() == len(want) and kept.columns == docs.columns
 
 
+def test_large_buckets_lose_no_link():
+    # Copies edited more and less, some with a repeated passage, in two parts.
+    base, rng = words(7, 120), random.Random(3)
+    made = [[w for w in base if rng.random() > k % 20 / 100] + base[:9] * (k % 3 == 0) for k in range(80)]
+    made = sorted({" ".join(t) for t in made})
+    runs = [weighted_runs(t) for t in made]
+    want = [i for i in range(len(made))]
+    for i, a in enumerate(runs):
+        for j in range(i):
+            if similarity(a, runs[j]) >= 0.8:
+                want = [want[i] if x == want[j] else x for x in want]
+    got = [i for i in range(len(made))]
+    rows = pd.DataFrame({"part": [i % 2 for i in got], "text_key": [bytes([i]) for i in got],
+                         "class_key": [bytes([i]) for i in got], "text": made})
+    for low, high in ((0, 0), (0, 1), (1, 1)):
+        part = rows[rows["part"].isin([low, high])].assign(low=low, high=high)
+        for src, dst in links_within(part).itertuples(index=False):
+            got = [got[src[0]] if x == got[dst[0]] else x for x in got]
+    groups = lambda labels: {tuple(i for i, x in enumerate(labels) if x == y) for y in labels}
+    assert groups(got) == groups(want) and 1 < len(groups(want)) < len(made)
+
+
 def test_repeated_passages(docs, texts):
     split = [(t or "").split() for t in texts]
     seen = Counter(tuple(w[i:i + 35]) for w in split for i in range(len(w) - 34))
