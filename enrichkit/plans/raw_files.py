@@ -69,8 +69,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     shaped = split.select(
         "file_key", "line_no", "line", "_blank",
         F.when(F.col("_csv"), F.col("_f").isNotNull()).otherwise(json_ok).alias("_shape"),
+        # An empty JSON string is a user name like any other, but no amount or time.
         *[F.when(F.col("_csv"), _unquote(F.col("_f")[i]))
-          .otherwise(F.nullif(F.col(f"_j.{name}"), F.lit(""))).alias(f"_{name}")
+          .otherwise(F.col("_j.username") if name == "username" else F.nullif(F.col(f"_j.{name}"), F.lit(""))).alias(f"_{name}")
           for i, name in enumerate(FIELDS)])
     typed = shaped.select(
         "file_key", "line_no", "line", "_blank", "_shape", "_username", "_amount", "_txn_time",
@@ -183,8 +184,9 @@ def _field_sql(i: int) -> str:
 
 def _classified_cte() -> str:
     csv_vals = ", ".join(f"{_field_sql(i + 1)} AS c_{f}" for i, f in enumerate(FIELDS))
-    json_vals = ", ".join(f"CASE WHEN j_ok THEN nullif(CAST(line AS JSON)->>'$.{f}', '') END AS j_{f}"
-                          for f in FIELDS)
+    json_vals = ", ".join(f"CASE WHEN j_ok THEN {value} END AS j_{f}" for f, value in (
+        (f, f"CAST(line AS JSON)->>'$.{f}'" if f == "username" else f"nullif(CAST(line AS JSON)->>'$.{f}', '')")
+        for f in FIELDS))
     pick = ", ".join(f"CASE WHEN is_csv THEN c_{f} ELSE j_{f} END AS v_{f}" for f in FIELDS)
     return f"""
 base AS (

@@ -47,6 +47,13 @@ def test_good_rows(spark):
     assert good[(JSN, 1)]["amount"] == Decimal("19.00") and good[(JSN, 2)]["username"] is None
 
 
+def test_empty_json_user_name_is_kept(spark):
+    line = '{"txn_id": 1, "username": "", "amount": "", "txn_time": ""}'
+    rows = spark.createDataFrame([(JSN, 1, line)], "file_key string, line_no int, line string")
+    r = ingest_transaction_files(rows).first()
+    assert (r["username"], r["amount"], r["txn_time"]) == ("", None, None)
+
+
 def test_bad_lines_and_reasons(spark):
     bad = {(r["file_key"], r["line_no"]): r["reason"] for r in validate_transaction_files(lines(spark)).collect()}
     assert bad == {
