@@ -1,69 +1,84 @@
 """Delete runs of lines that repeat an earlier run, by winnowing.
 
+A run counts from three lines or from 50 words, whichever comes first.
+
 Lines are hashed, and of every three consecutive lines the one with the smallest
 hash is selected as a fingerprint.  Two equal runs of three or more lines select
 equal fingerprints, so only documents that share one are looked at further.
 From each shared fingerprint the run is extended both ways, as long as the
-three lines at each step occurred earlier; those lines go.  Everything runs on
-Spark's own functions.
+three lines at each step occurred earlier; those lines go.  One or two lines that
+hold 50 words are a fingerprint of their own.  Everything runs on Spark's own
+functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.config import materialize
-from enrichkit.llm.inputs import document_key, table
+from enrichkit.llm.inputs import WORD, document_key, table
 
-RUN_LINES = 3
+RUN_LINES, RUN_WORDS = 3, 50
 
 
-def repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
+def repeated_lines(docs: DataFrame, run: int = RUN_LINES, words: int = RUN_WORDS) -> DataFrame:
     """The lines to delete: one row ``key, gone`` (positions from 0) for each document that has any.
 
-    A line goes if it lies in ``run`` consecutive lines that occurred before,
-    in a document with a smaller id or earlier in the same one without
-    overlap.  So the first occurrence of every run stays.
+    A line goes if it lies in consecutive lines that occurred before, in a
+    document with a smaller id or earlier in the same one without overlap, and
+    that are ``run`` lines or hold ``words`` words.  So the first occurrence of
+    every run stays.
     """
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    lines = (docs.where(F.contains("text", F.lit("\n"))).select(document_key().alias("key"), hashes.alias("lines"))
-             .where(F.size("lines") >= run))
+    split = F.split("text", "\n")
+    lines = docs.select(document_key().alias("key"), F.transform(split, lambda line: F.xxhash64(line)).alias("lines"),
+                        F.transform(split, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"))
+
+    def starts(size: int) -> Column:
+        """Where ``size`` consecutive lines can start."""
+        return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: at <= F.size("lines") - size)
+
+    def long_runs(size: int) -> Column:
+        """Each ``size`` consecutive lines that hold enough words."""
+        held = lambda start: sum((F.get("words", start + i) for i in range(1, size)), F.get("words", start))
+        return F.transform(F.filter(starts(size), lambda start: held(start) >= words), lambda start: F.struct(
+            F.xxhash64(F.slice("lines", start + 1, size)).alias("hash"), start.alias("at"), F.lit(size).alias("size")))
+
     # The position of the smallest hash in each window; neighbouring windows often agree.
-    starts = F.sequence(F.lit(0), F.size("lines") - run)
-    smallest = F.transform(starts, lambda start: F.array_min(F.transform(
+    smallest = F.transform(starts(run), lambda start: F.array_min(F.transform(
         F.sequence(F.lit(0), F.lit(run - 1)),
-        lambda i: F.struct(F.get("lines", start + i).alias("hash"), (start + i).alias("at")))))
+        lambda i: F.struct(F.get("lines", start + i).alias("hash"), (start + i).alias("at"), F.lit(run).alias("size")))))
+    found = F.concat(F.array_distinct(smallest), *map(long_runs, range(1, run)))
     # Each fingerprint takes the lines around it along, as far as a run that holds it can reach.
-    marks = (lines.select("key", "lines", F.explode(F.array_distinct(smallest)).alias("mark"))
-             .select("key", F.col("mark.hash").alias("hash"), F.col("mark.at").alias("at"),
-                     F.greatest(F.col("mark.at") - (run - 1), F.lit(0)).alias("from"), "lines")
-             .select("key", "hash", "from",
-                     F.slice("lines", F.col("from") + 1, F.col("at") - F.col("from") + run).alias("around")))
+    first = F.when(F.col("mark.size") < run, F.col("mark.at")).otherwise(F.greatest(F.col("mark.at") - (run - 1), F.lit(0)))
+    marks = (lines.select("key", "lines", F.explode(found).alias("mark"))
+             .select("key", "mark.hash", "mark.at", "mark.size", first.alias("from"), "lines")
+             .select("key", "hash", "size", "from",
+                     F.slice("lines", F.col("from") + 1, F.col("at") - F.col("from") + F.col("size")).alias("around")))
     marks = materialize(marks, "lines-marks")
     shared = marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     # Extend: all runs that hold a shared fingerprint.
-    runs = F.transform(F.sequence(F.lit(0), F.size("around") - run), lambda i: F.struct(
-        (F.col("from") + i).alias("at"), F.xxhash64(F.slice("around", i + 1, run)).alias("run")))
-    held = (marks.join(shared, "hash").select("key", F.explode(runs).alias("r"))
-            .select("key", "r.at", "r.run").distinct())
+    runs = F.transform(F.sequence(F.lit(0), F.size("around") - F.col("size")), lambda i: F.struct(
+        (F.col("from") + i).alias("at"), F.xxhash64(F.slice("around", i + 1, F.col("size"))).alias("run")))
+    held = (marks.join(shared, "hash").select("key", "size", F.explode(runs).alias("r"))
+            .select("key", "size", "r.at", "r.run").distinct())
     held = materialize(held, "lines-runs")
     first = (held.groupBy("run").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("run", "first"))
     later = held.join(first, "run").where(
-        (F.col("key") != F.col("first.key")) | (F.col("at") >= F.col("first.at") + run))
-    return (later.select("key", F.explode(F.sequence("at", F.col("at") + run - 1)).alias("line"))
+        (F.col("key") != F.col("first.key")) | (F.col("at") >= F.col("first.at") + F.col("size")))
+    return (later.select("key", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("line"))
             .groupBy("key").agg(F.collect_set("line").alias("gone")))
 
 
-def without_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
-    """``docs`` with the lines deleted from ``text`` that repeat an earlier run of ``run`` lines or more.
+def without_repeated_lines(docs: DataFrame, run: int = RUN_LINES, words: int = RUN_WORDS) -> DataFrame:
+    """``docs`` with the lines deleted from ``text`` that repeat an earlier run of ``run`` lines or ``words`` words.
 
     All rows and columns stay; ``n_chars``, if there, follows the new text.  A
     document of repeated lines alone becomes empty, a null text stays null, and
     rows that repeat both id and text are treated as one document.
     """
-    gone = repeated_lines(docs, run).select(F.col("key").alias("_repeated"), F.col("gone").alias("_gone"))
+    gone = repeated_lines(docs, run, words).select(F.col("key").alias("_repeated"), F.col("gone").alias("_gone"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
     joined = docs.withColumn("_key", document_key()).join(gone, F.col("_key") == F.col("_repeated"), "left")

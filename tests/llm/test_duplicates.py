@@ -92,6 +92,17 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert got == {(1, f"first\n{run}\nend"), (2, "other"), (3, "a\nb"), (4, "x\nx\nx"), (None, ""), (5, None), (5, "")}
 
 
+def test_one_or_two_lines_of_many_words_count_as_a_run(spark):
+    line = lambda seed, n: " ".join(words(seed, n))
+    whole, most, half, rest, short = line(1, 50), line(2, 49), line(3, 30), line(4, 20), line(5, 19)
+    texts = [whole, whole, f"start\n{whole}\nend", most, most, f"{half}\n{rest}", f"a\n{half}\n{rest}", f"{half}\n{short}",
+             f"b\n{half}\n{short}", f"{line(6, 60)}\n{line(6, 60)}", f"{half}\n{half}\n{half}"]
+    want = [whole, "", "start\nend", most, most, f"{half}\n{rest}", "a", f"{half}\n{short}",
+            f"b\n{half}\n{short}", line(6, 60), f"{half}\n{half}\n{half}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in without_repeated_lines(docs).orderBy("doc_id").collect()] == want
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert not without_near_duplicates(none).count() + without_repeated_lines(none).count() + without_repeated_passages(none).count()
