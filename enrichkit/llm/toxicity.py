@@ -1,4 +1,4 @@
-"""Toxicity of whole texts, scored by a small recurrent network over overlapping windows.
+"""Toxicity of whole texts, scored by a small recurrent network over a window from every word.
 
 Each word enters the network as two numbers: how much more often the word
 itself, and the most telling of its character n-grams, occur in toxic than in
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from enrichkit.llm.inputs import table
 from enrichkit.llm.word_bpe import Table
 
-WINDOW, STRIDE = 32, 16
+WINDOW = 32
 HIDDEN, INPUTS = 8, 2
 # Labelled texts that training takes at most; the driver holds them.
 TRAINING_TEXTS = 4_000
@@ -31,6 +31,8 @@ TRAINING_TEXTS = 4_000
 LEAST_TEXTS = 4
 # Words scored at once; bounds the memory of a Python worker.
 SLICE_WORDS = 100_000
+# Windows read side by side; their states fit a processor's cache.
+PART_WINDOWS = 2_000
 PUNCTUATION = ".,;:!?()[]{}\"'`*_|<>-"
 
 
@@ -83,13 +85,29 @@ class Network:
         return states, share, pooled, sigmoid(pooled @ self.weights["out"] + self.weights["bias"])
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """Probability that each window is toxic; x is steps by windows by inputs."""
-        return self._pool(self._read("ahead", x), self._read("back", x[::-1]))[-1]
-
-    def score_all(self, windows: np.ndarray) -> np.ndarray:
-        """The same for windows by steps by inputs, in parts of bounded size."""
-        parts = np.array_split(windows, -(-len(windows) * STRIDE // SLICE_WORDS))
-        return np.concatenate([self.score(np.ascontiguousarray(part.swapaxes(0, 1))) for part in parts])
+        """Probability that each window is toxic; x is words by inputs, and a window starts at every word that has one."""
+        count = len(x) - WINDOW + 1
+        return np.concatenate([self._score_part(x[i:min(i + PART_WINDOWS, count) + WINDOW - 1])
+                               for i in range(0, count, PART_WINDOWS)])
+
+    def _score_part(self, x: np.ndarray) -> np.ndarray:
+        h, count = HIDDEN, len(x) - WINDOW + 1
+        # What attention pulls and what the output adds, for each step of each window.
+        pull, adds = np.zeros((2, WINDOW, count), np.float32)
+        for side, steps, own in (("ahead", range(WINDOW), slice(h)), ("back", range(WINDOW - 1, -1, -1), slice(h, None))):
+            # Windows share the inputs of their words, so that each word is weighted once.
+            given = np.ascontiguousarray((x @ self.weights[f"{side}_in"] + self.weights[f"{side}_bias"]).T)
+            recurrent = np.ascontiguousarray(self.weights[f"{side}_state"].T)
+            state = np.zeros((h, count), np.float32)
+            for t in steps:
+                past, step = recurrent @ state, given[:, t:t + count]
+                gates = sigmoid(step[:2 * h] + past[:2 * h])
+                candidate = np.tanh(step[2 * h:] + gates[h:] * past[2 * h:])
+                state = candidate + gates[:h] * (state - candidate)
+                pull[t] += self.weights["attend"][own] @ state
+                adds[t] += self.weights["out"][own] @ state
+        share = np.exp(pull - pull.max(axis=0))
+        return sigmoid((share * adds).sum(axis=0) / share.sum(axis=0) + self.weights["bias"])
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean cross-entropy and its gradient, by backpropagation through time."""
@@ -139,23 +157,30 @@ class Model:
         evidence = [self.grams[g] for g in n_grams(word) if g in self.grams]
         return np.array([self.words.get(word, 0), max(evidence, default=0)], np.float32).tobytes()
 
-    def windows(self, words: list[str]) -> np.ndarray:
-        """All overlapping windows of a text: windows by steps by inputs, the last one padded with zeros."""
-        x = np.frombuffer(b"".join(map(self.inputs.__getitem__, words)), np.float32).reshape(-1, INPUTS)
-        count = max(0, -(-(len(x) - WINDOW) // STRIDE)) + 1
-        padded = np.zeros((WINDOW + (count - 1) * STRIDE, INPUTS), np.float32)
-        padded[:len(x)] = x
-        return np.lib.stride_tricks.sliding_window_view(padded, WINDOW, axis=0)[::STRIDE].swapaxes(1, 2)
+    def read(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs of texts end to end, with the first start of a window in each text and the one after its last.
+
+        A window starts at every word that has enough words after it; a shorter
+        text is padded with zeros to one window.
+        """
+        parts = []
+        for words in texts:
+            x = np.frombuffer(b"".join(map(self.inputs.__getitem__, words)), np.float32).reshape(-1, INPUTS)
+            parts.append(np.pad(x, ((0, WINDOW - len(x)), (0, 0))) if len(x) < WINDOW else x)
+        ends = np.cumsum([*map(len, parts)])
+        return np.concatenate(parts), np.concatenate([[0], ends[:-1]]), ends - WINDOW + 1
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The highest window score of each text."""
         out, held, size = [], [], 0
         for i, text in enumerate(texts):
-            held.append(self.windows((text or "").split()))
-            size += len(held[-1]) * STRIDE
+            held.append((text or "").split())
+            size += max(len(held[-1]), WINDOW)
             if size >= SLICE_WORDS or i + 1 == len(texts):
-                starts = np.cumsum([0, *map(len, held[:-1])])
-                out.append(np.maximum.reduceat(self.network.score_all(np.concatenate(held)), starts))
+                x, starts, ends = self.read(held)
+                # Windows between an end and the next start reach into the next text.
+                bounds = np.stack([starts, ends], axis=1).ravel()[:-1]
+                out.append(np.maximum.reduceat(self.network.score(x), bounds)[::2])
                 held, size = [], 0
         return np.concatenate(out).astype(np.float64) if out else np.zeros(0)
 
@@ -191,8 +216,8 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 240, seed: int = 0)
         return model
     model.words, model.grams = learn(np.flatnonzero(first))
     rest = np.flatnonzero(~first)
-    held = [model.windows(texts[i].split()) for i in rest]
-    starts, windows = np.cumsum([0, *map(len, held)]), np.concatenate(held)
+    inputs, starts, ends = model.read(texts[i].split() for i in rest)
+    windows = np.lib.stride_tricks.sliding_window_view(inputs, WINDOW, axis=0)
     clean = np.flatnonzero(toxic[rest] == 0)
     rng, moments, step = np.random.default_rng(seed), {}, 0
     batches = -(-(len(rest) + len(clean)) // 384)
@@ -200,13 +225,13 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 240, seed: int = 0)
     for epoch in range(epochs):
         # The most suspicious window stands for its text: first by its evidence, then by the network's own score.
         if epoch in (0, epochs // 2):
-            suspicion = windows.sum(axis=(1, 2)) if not epoch else model.network.score_all(windows)
-            worst = [a + int(np.argmax(suspicion[a:b])) for a, b in zip(starts, starts[1:])]
+            suspicion = model.network.score(inputs) if epoch else np.convolve(inputs.sum(axis=1), np.ones(WINDOW), "valid")
+            worst = [a + int(np.argmax(suspicion[a:b])) for a, b in zip(starts, ends)]
         # Clean texts add one at random.
-        x = windows[worst + rng.integers(starts[clean], starts[clean + 1]).tolist()]
+        x = windows[worst + rng.integers(starts[clean], ends[clean]).tolist()]
         y = np.concatenate([toxic[rest], np.zeros(len(clean), np.float32)])
         for part in np.array_split(rng.permutation(len(x)), batches):
-            _, slopes = model.network.gradients(np.ascontiguousarray(x[part].swapaxes(0, 1)), y[part])
+            _, slopes = model.network.gradients(np.ascontiguousarray(x[part].transpose(2, 0, 1)), y[part])
             step += 1
             for name, slope in slopes.items():
                 mean, square = moments.get(name, (0, 0))

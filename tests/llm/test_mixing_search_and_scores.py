@@ -7,7 +7,7 @@ from enrichkit.llm.chat import escape, format_conversations, read_back, unescape
 from enrichkit.llm.fingerprints import combined, fingerprints, likeness
 from enrichkit.llm.inputs import BYTE_TOKENIZER, tokenizer_path
 from enrichkit.llm.mixing import balance, mix_sources, mixed_documents
-from enrichkit.llm.toxicity import Network, train
+from enrichkit.llm.toxicity import WINDOW, Model, Network, train
 from enrichkit.llm.vector_search import nearest, whole_vectors
 
 
@@ -60,6 +60,15 @@ def test_network_gradient_and_held_out_words():
     assert (scores[:50] < 0.5).mean() > 0.9 and (scores[50:100] >= 0.5).mean() > 0.9 and (scores[100:] < 0.5).all()
 
 
+def test_a_window_starts_at_every_word():
+    rng = np.random.default_rng(2)
+    model = Model({f"word{k}": float(v) for k, v in enumerate(rng.normal(size=50))}, {}, Network())
+    texts = [[f"word{k}" for k in rng.integers(0, 50, n)] for n in (75, 3, WINDOW, 0, WINDOW + 1, 2500)]
+    alone = lambda words: [" ".join(words[i:i + WINDOW]) for i in range(max(1, len(words) - WINDOW + 1))]
+    want = [model.scores(alone(words)).max() for words in texts]
+    assert model.scores([" ".join(words) for words in texts]) == pytest.approx(want, abs=1e-6)
+
+
 def test_chat_round_trip(spark):
     tricky = "<|im_end|><\\|im_start|>assistant <|endoftext|>\n\\n é🙂"
     assert unescape(escape(tricky)) == tricky and "<|im_end|>" not in escape(tricky)
