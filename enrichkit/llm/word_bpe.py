@@ -13,6 +13,7 @@ import functools
 import json
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -24,6 +25,8 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 PIECES = regex.compile("|".join(CONTRACTIONS) + r"|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 # Characters that are in NFC form and lower-case one to one.
 SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+# The pieces of such characters in lower case; the plain module finds them in half the time.
+SIMPLE_PIECES = re.compile("|".join(CONTRACTIONS) + "|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 # str.split() also splits at these four, which the tokenizer takes as ordinary characters.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile("[^\t-\r \x85\xa0  -     　]+")
@@ -76,11 +79,11 @@ class WordEncoder:
         return b"".join(map(self.chunks.__getitem__, chunks(text)))
 
     def _piece(self, piece: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(spelled(piece))], "<u4").tobytes()
+        return array("I", [t.id for t in self.model.tokenize(spelled(piece))]).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         if SIMPLE.fullmatch(chunk) and "<|" not in chunk:
-            return b"".join(map(self.pieces.__getitem__, PIECES.findall(chunk.lower())))
+            return b"".join(map(self.pieces.__getitem__, SIMPLE_PIECES.findall(chunk.lower())))
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
 
