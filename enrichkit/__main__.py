@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from enrichkit.plans import audit, customers, profiles, raw_files, spend, uploads, visits
+from enrichkit.plans import attribution, audit, customers, profiles, raw_files, spend, uploads, visits
 
 MODULES = (visits, spend, profiles, customers, audit, uploads, raw_files)
 

@@ -14,15 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichkit.config import materialize, new_work_dir
 from enrichkit.functions.keys import strip_digits
 from enrichkit.operators.joins import left_enrich
 from enrichkit.operators.ranking import top_k_distinct_per_group
+from enrichkit.operators.versions import latest_per_key
 from enrichkit.plans.layout import PROFILE_COLUMNS, SECRET_COLUMNS
-from enrichkit.plans.profiles import PROFILE_ROWS_CTE, customer_profiles, profile_upsert
+from enrichkit.plans.profiles import (FETCH_ORDER, PROFILE_ROWS_CTE, customer_profiles, parse_api_documents,
+                                      profiles_with_source)
 from enrichkit.plans.raw_files import AMOUNT_TOTALS_FROM_FILES_SQL, amount_totals_from_files
 from enrichkit.plans.spend import AMOUNT_TOTALS_SQL, amount_totals
 from enrichkit.plans.visits import site_counts
-from enrichkit.sources.snapshot import write_snapshot
+from enrichkit.sources.snapshot import remove_own, write_snapshot
 from enrichkit.sources.tables import (API_RESPONSES, PURCHASES, SITE_VISITS, TRANSACTION_FILES,
                                       read_table, scan_parquet)
 
@@ -73,7 +76,12 @@ def customer_end_to_end_raw_files(responses: DataFrame, visits: DataFrame,
 def final_customers_current(responses: DataFrame, purchases: DataFrame) -> DataFrame:
     """Final table built from the latest profile per username (so re-fetches
     do not repeat customers), keeping the original name as ``profile_username``."""
-    current = profile_upsert(responses)
+    return current_with_totals(profiles_with_source(responses), purchases)
+
+
+def current_with_totals(profile_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The same from flat profile rows with their source, as :func:`profiles_with_source` gives them."""
+    current = latest_per_key(profile_rows, "username", FETCH_ORDER)
     people = current.select(strip_digits("username").alias("username"),
                             F.col("username").alias("profile_username"), *OTHER_COLUMNS)
     totals = amount_totals(purchases)
@@ -81,6 +89,34 @@ def final_customers_current(responses: DataFrame, purchases: DataFrame) -> DataF
         "username", "profile_username", *OTHER_COLUMNS, "total")
 
 
+def table_changes(earlier: DataFrame, later: DataFrame, key: str, old: dict[str, str]) -> DataFrame:
+    """Rows of ``later`` that ``earlier`` lacks or holds differently, as ``change`` ``added`` or ``changed``.
+
+    Both have the same columns and one row per non-NULL ``key``.  NULL equals
+    NULL.  ``old`` names columns of the earlier row to keep, by their new names.
+    Only the key, these columns and a digest of each earlier row are shuffled.
+    """
+    # The JSON text leaves NULLs out and names every field, so different rows differ in it.
+    digest = F.sha2(F.to_json(F.struct(*sorted(later.columns))), 256)
+    before = earlier.select(F.col(key).alias("_key"), digest.alias("_before"), *[F.col(c).alias(name) for c, name in old.items()])
+    joined = later.withColumn("_now", digest).join(before, F.col(key) == F.col("_key"), "left")
+    return (joined.where(F.col("_before").isNull() | (F.col("_before") != F.col("_now")))
+            .select(F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change"), *later.columns, *old.values()))
+
+
+def final_customers_changes(responses: DataFrame, purchases: DataFrame, earlier_until: str) -> DataFrame:
+    """What changed in the current customer table since the run that saw only what had arrived before ``earlier_until``
+    (``YYYY-MM-DD HH:MM:SS``, UTC).
+
+    Putting these rows into the earlier table, each in place of the row of its
+    ``profile_username``, gives the later one.  Bodies are parsed once for both.
+    """
+    rows = materialize(profiles_with_source(responses), "profile-rows")
+    until = F.to_timestamp(F.lit(f"{earlier_until}Z"), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    earlier = current_with_totals(rows.where(F.col("fetched_at") < until), purchases.where(F.col("landed_at") < until))
+    return table_changes(earlier, current_with_totals(rows, purchases), "profile_username", {"total": "old_total"})
+
+
 def spend_by_nationality(final: DataFrame) -> DataFrame:
     """Per nationality (NULL its own group): customers, customers with spend
     and their summed totals as a 64-bit integer."""
@@ -116,6 +152,48 @@ def run_staged(spark: SparkSession, folder: str, out_dir: str, keep_count: bool
     return paths["final_customers"]
 
 
+def validate_outputs(spark: SparkSession, folder: str, written: str) -> DataFrame:
+    """Compare each snapshot that :func:`run_staged` wrote below ``written`` with the raw tables.
+
+    One row per output: its ``rows`` and ``null_usernames``, what is
+    ``expected`` by the raw tables and what is ``actual`` in the snapshot, and
+    whether both are equal (``valid``).  Site counts are compared by their sum
+    with the visits that have a site, totals by their rows with the distinct
+    buyers, both profile tables by their rows with the user records in valid bodies.
+    """
+    records = parse_api_documents(read_table(spark, folder, API_RESPONSES)).agg(F.sum("results").alias("expected"))
+    buyers = read_table(spark, folder, PURCHASES).groupBy("username").agg(F.lit(1)).agg(F.count(F.lit(1)).alias("expected"))
+    visits = read_table(spark, folder, SITE_VISITS).agg(F.count("site").alias("expected"))
+    rows = F.count(F.lit(1))
+    checks = [("sitecount", "site_counts", visits, F.sum("cnt")), ("total_amount_data", "amount_totals", buyers, rows),
+              ("customer_api", "customer_profiles", records, rows), ("finalcustomer", "final_customers", records, rows)]
+    out = None
+    for output, name, expected, actual in checks:
+        found = scan_parquet(spark, f"{written.rstrip('/')}/{name}").agg(
+            rows.alias("rows"), F.count(F.when(F.col("username").isNull(), 1)).alias("null_usernames"), actual.alias("actual"))
+        # One row each.
+        both = found.join(expected).select(F.lit(output).alias("output"), "rows", "null_usernames",
+                                           *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("expected", "actual")])
+        out = both if out is None else out.unionByName(both)
+    return out.withColumn("valid", F.col("expected") == F.col("actual"))
+
+
+def run_validated(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Run the four jobs in a new folder and validate what they wrote, before anyone uses it.
+
+    Returns the report and the path of the final table.  The three intermediate
+    snapshots are removed only if all four outputs are valid; otherwise they
+    stay for inspection.
+    """
+    work = new_work_dir(spark, "validated-run")
+    final = run_staged(spark, folder, work)
+    report = materialize(validate_outputs(spark, folder, work), "validation")
+    if not report.where(~F.col("valid")).count():
+        for name in ("site_counts", "amount_totals", "customer_profiles"):
+            remove_own(spark, f"{work}/{name}")
+    return report, final
+
+
 def customer_end_to_end_snapshot(spark: SparkSession, folder: str, out_path: str,
                                  intermediate_dir: str | None = None) -> str:
     """Write the final table of the whole enrichment as a snapshot.
@@ -164,7 +242,6 @@ def final_from_snapshots(spark: SparkSession, profiles_path: str, counts_path: s
 def customer_pipeline_staged_job(spark, folder):
     """The four jobs run one after another through snapshots in a fresh folder
     below the checkpoint root; returns the final snapshot."""
-    from enrichkit.config import new_work_dir
     return scan_parquet(spark, run_staged(spark, folder, new_work_dir(spark, "customer-pipeline")))
 
 
@@ -200,6 +277,11 @@ def final_customers_current_job(spark, folder):
                                    read_table(spark, folder, PURCHASES))
 
 
+def validate_outputs_job(spark, folder):
+    """The validation report of a run of the four jobs over ``folder``."""
+    return run_validated(spark, folder)[0]
+
+
 def spend_by_nationality_job(spark, folder):
     return spend_by_nationality(customer_end_to_end(*_inputs(spark, folder)))
 
@@ -266,3 +348,27 @@ FROM cur LEFT JOIN totals ON regexp_replace(cur.username, '[0-9]', '', 'g') = to
 # Same as the final table, with totals from the good lines of the raw files.
 CUSTOMER_END_TO_END_RAW_FILES_SQL = FINAL_CUSTOMERS_SQL.replace(
     f"totals AS ({AMOUNT_TOTALS_SQL})", f"totals AS ({AMOUNT_TOTALS_FROM_FILES_SQL})")
+
+EARLIER_CUSTOMERS_SQL = FINAL_CUSTOMERS_CURRENT_SQL.replace(
+    "FROM api_responses", "FROM (SELECT * FROM api_responses WHERE fetched_at < TIMESTAMP '{until}')").replace(
+    "FROM purchases", "FROM (SELECT * FROM purchases WHERE landed_at < TIMESTAMP '{until}')")
+# The earlier run sees what had arrived before {until}.
+FINAL_CUSTOMERS_CHANGES_SQL = f"""
+WITH earlier AS ({EARLIER_CUSTOMERS_SQL}), later AS ({FINAL_CUSTOMERS_CURRENT_SQL})
+SELECT CASE WHEN e.profile_username IS NULL THEN 'added' ELSE 'changed' END AS change, l.*, e.total AS old_total
+FROM later l LEFT JOIN earlier e ON l.profile_username = e.profile_username
+WHERE e.profile_username IS NULL OR l IS DISTINCT FROM e
+"""
+
+VALIDATE_OUTPUTS_SQL = f"""
+WITH {_FINAL_CTE.strip()},
+counted AS (
+  SELECT 'sitecount' AS output, (SELECT count(*) FROM counts) AS rows,
+         (SELECT count(*) FROM counts WHERE username IS NULL) AS null_usernames,
+         (SELECT count(site) FROM site_visits) AS expected
+  UNION ALL SELECT 'total_amount_data', (SELECT count(*) FROM totals), (SELECT count(*) FROM totals WHERE username IS NULL),
+         (SELECT count(*) FROM (SELECT DISTINCT username FROM purchases))
+  UNION ALL SELECT 'customer_api', count(*), count(*) FILTER (WHERE username IS NULL), count(*) FROM profile_rows
+  UNION ALL SELECT 'finalcustomer', count(*), count(*) FILTER (WHERE username IS NULL), count(*) FROM profile_rows)
+SELECT output, rows, null_usernames, expected, expected AS actual, true AS valid FROM counted
+"""

@@ -124,12 +124,6 @@ def profiles_with_source(responses: DataFrame) -> DataFrame:
     return flatten_profiles(parsed, carry=["response_id", "fetched_at"], position="position")
 
 
-def invalid_bodies(responses: DataFrame) -> DataFrame:
-    """Quarantine: responses whose body is not one valid JSON object."""
-    parsed = parse_bodies(responses, keep=["response_id", "http_status", "fetched_at", "body"])
-    return parsed.where(~F.col("valid")).select("response_id", "http_status", "fetched_at", "body")
-
-
 def parse_api_documents(responses: DataFrame) -> DataFrame:
     """Per response: whether the body is valid, its root fields as text and
     the number of elements of its ``results`` array."""
@@ -293,38 +287,6 @@ def upsert_profiles(spark: SparkSession, current_path: str | None, batch_respons
     write_snapshot(merged, new_path, reads=[current_path] if current_path else [])
 
 
-def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Update a stored history with profile rows fetched after it was built.
-
-    ``history`` holds version rows as produced here (with ``response_id`` and
-    ``position`` of each version's first row); ``new_rows`` are
-    :func:`profiles_with_source` rows.  Usernames without new rows keep their
-    versions untouched.  For the others, the open version is closed by the
-    first differing new row and new versions are added.  Rows inside a
-    version are identical in the tracked fields, so each version's first row
-    stands for the whole version; this holds when new rows are fetched after
-    the stored ones, as when bodies are merged in fetch order.
-    """
-    fresh = new_rows.where(F.col("username").isNotNull())
-    touched = fresh.select("username").distinct()
-    keep = history.join(touched, "username", "left_anti")
-    as_rows = (history.join(touched, "username", "left_semi")
-               .select(*[c for c in fresh.columns if c != "fetched_at"],
-                       F.col("valid_from").alias("fetched_at")))
-    redone = change_versions(as_rows.select(*fresh.columns).unionByName(fresh),
-                             "username", FETCH_ORDER, TRACKED, start="fetched_at")
-    cols = keep.columns
-    return keep.unionByName(redone.select(*cols))
-
-
-def history_with_source(responses: DataFrame) -> DataFrame:
-    """Full version rows (with response_id and position) from all bodies, the
-    form :func:`merge_history` updates."""
-    rows = profiles_with_source(responses).where(F.col("username").isNotNull())
-    versions = change_versions(rows, "username", FETCH_ORDER, TRACKED, start="fetched_at")
-    return versions.drop("fetched_at")
-
-
 # ---- runners over a folder of input tables ---------------------------------
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrichkit.config import materialize, new_work_dir
 from enrichkit.functions.json_text import CORRUPT, object_shaped, parse_strict
-from enrichkit.functions.numeric import truncate_to_int
+from enrichkit.functions.numeric import exact_sum, truncate_to_int
 from enrichkit.functions.timeparse import ISO_Z, SPACED, parse_utc_seconds
 from enrichkit.operators.aggregates import sum_by_key
-from enrichkit.sources.tables import TRANSACTION_FILES, read_table
+from enrichkit.sources.tables import RETRIED_FILES, TRANSACTION_FILES, read_table
 
 FIELDS = ["txn_id", "username", "amount", "txn_time"]
 
@@ -130,6 +131,37 @@ def amount_totals_from_files(lines: DataFrame) -> DataFrame:
     return _totals(ingest_transaction_files(lines))
 
 
+RETRY = "-retry"
+
+
+def without_superseded(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out every file that landed again under its own key with ``-retry`` before the extension.
+
+    A first landing may have broken off, so the later one replaces it whole.
+    ``keys`` has the ``file_key`` of everything that landed.
+    """
+    replaced = (keys.where(F.col("file_key").rlike(f"{RETRY}\\.(csv|json)$"))
+                .select(F.regexp_replace("file_key", f"{RETRY}(\\.(?:csv|json))$", "$1").alias("file_key")).distinct())
+    return rows.join(replaced, "file_key", "left_anti")
+
+
+def amount_totals_without_retries(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Whole-number spend per username from the raw files, each file counted once through its last landing.
+
+    Spend is summed per file and user before superseded files are left out, so
+    lines themselves aren't shuffled.  With ``quarantine_path``, bad lines are
+    written there with their reason.
+    """
+    classified = classify_lines(lines)
+    if quarantine_path:
+        classified = materialize(classified, "classified-lines")
+        _bad(classified).write.mode("overwrite").parquet(quarantine_path)
+    per_file = _good(classified).groupBy("file_key", "username").agg(exact_sum("amount").alias("spend"))
+    sums = (without_superseded(per_file, lines.select("file_key").distinct())
+            .groupBy("username").agg(F.sum("spend").cast("decimal(38,2)").alias("spend")))
+    return sums.select("username", truncate_to_int("spend", "wrap").alias("total"))
+
+
 def split_and_write(lines: DataFrame, good_path: str, quarantine_path: str) -> None:
     """Write good rows as a typed Parquet table and bad lines to a quarantine.
 
@@ -157,6 +189,15 @@ def amount_totals_from_files_snapshot(lines: DataFrame, totals_path: str, quaran
         classified.unpersist()
 
 
+def transaction_files_retry_dedup_job(spark, folder):
+    """Totals from both tables of landed files, through a written snapshot; bad lines go to a quarantine beside it."""
+    from enrichkit.sources.snapshot import write_snapshot
+    out = new_work_dir(spark, "totals-without-retries")
+    lines = _lines(spark, folder).unionByName(read_table(spark, folder, RETRIED_FILES))
+    write_snapshot(amount_totals_without_retries(lines, f"{out}/quarantine"), f"{out}/totals")
+    return spark.read.parquet(f"{out}/totals")
+
+
 def _lines(spark, folder):
     return read_table(spark, folder, TRANSACTION_FILES)
 
@@ -244,3 +285,12 @@ SELECT username, {_WRAP} AS total
 FROM (SELECT username, CAST(trunc(sum(amount)) AS HUGEINT) AS w FROM classified
       WHERE reason IS NULL GROUP BY username)
 """
+
+TRANSACTION_FILES_RETRY_DEDUP_SQL = f"""
+WITH landed AS (SELECT * FROM transaction_files UNION ALL SELECT * FROM retried_files),
+{CLASSIFIED_LINES_CTE.replace("FROM transaction_files", "FROM landed")}
+SELECT username, {_WRAP} AS total
+FROM (SELECT username, CAST(trunc(sum(amount)) AS HUGEINT) AS w FROM classified
+      WHERE reason IS NULL AND regexp_replace(file_key, '\\.(csv|json)$', '-retry.\\1') NOT IN (SELECT file_key FROM landed)
+      GROUP BY username)
+"""

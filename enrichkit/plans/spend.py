@@ -152,6 +152,15 @@ def amount_totals_snapshot(spark, path: str, out_path: str, fmt: str = "parquet"
     write_snapshot(amount_totals(read_transactions(spark, path, fmt)), out_path, reads=[path])
 
 
+def amount_totals_from_folder(spark, landing: str) -> DataFrame:
+    """Per-user totals of all transaction files below ``landing``, told apart by ``.csv`` and ``.json``."""
+    from enrichkit.sources import files
+    found = {"recursiveFileLookup": "true"}
+    rows = files.scan_csv(spark, landing, pathGlobFilter="*.csv", **found).unionByName(
+        files.scan_json(spark, landing, pathGlobFilter="*.json", **found))
+    return amount_totals(rows)
+
+
 def _purchases(spark, folder):
     return read_table(spark, folder, PURCHASES)
 

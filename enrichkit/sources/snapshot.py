@@ -6,7 +6,7 @@ import posixpath
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _norm(p: str) -> str:
@@ -32,3 +32,9 @@ def write_snapshot(df: DataFrame, path: str, reads: Iterable[str] = ()) -> None:
         if _overlaps(path, r):
             raise ValueError(f"refusing to overwrite {path!r}: the same run reads {r!r}")
     df.write.mode("overwrite").parquet(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run has made below its own new working folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

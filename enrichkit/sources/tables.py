@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 SITE_VISITS = "site_visits"
 PURCHASES = "purchases"
 TRANSACTION_FILES = "transaction_files"
+RETRIED_FILES = "retried_files"
 API_RESPONSES = "api_responses"
 UPLOAD_EVENTS = "upload_events"
 

@@ -8,12 +8,12 @@ its own folders, so every response contributes exactly once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.plans.layout import PROFILE_COLUMNS
+from enrichkit.plans.profile_store import merge_bodies
 from enrichkit.plans.profiles import flatten_profiles, parse_bodies
 from enrichkit.streaming.common import RESPONSE_SCHEMA, batch_folder, read_landing, start
 
@@ -58,59 +58,16 @@ PROFILE_STREAM_INGEST_SQL = _reference_sql()
 def profile_tables_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                           available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the current-profile table and the profile history up to date as
-    bodies land (in fetch order).
+    """Keep the current-profile table and the profile history below ``root`` up to date as bodies land.
 
-    Each micro-batch merges its profile rows into the last committed version
-    of both tables and writes a new version under its batch id, then a commit
-    marker.  Readers take the newest committed version, so a half-written
-    batch is never seen, and a replayed batch rewrites the same version.
+    Bodies must land in the order of their fetch.  Each micro-batch is one
+    merge of :mod:`enrichkit.plans.profile_store` under the batch's number, so
+    readers see both tables change together, and a replayed batch replaces
+    only what it wrote before.
     """
-    from enrichkit.operators.versions import latest_per_key
-    from enrichkit.plans.profiles import (FETCH_ORDER, history_with_source, merge_history,
-                                          profiles_with_source)
-
     bodies = read_landing(spark, landing, RESPONSE_SCHEMA, max_files_per_trigger)
-    base = root.rstrip("/")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev = _last_commit(spark, base, batch_id)
-        rows = profiles_with_source(batch).where(F.col("username").isNotNull())
-        if prev is None:
-            current = latest_per_key(rows, "username", FETCH_ORDER)
-            history = history_with_source(batch)
-        else:
-            stored = spark.read.parquet(batch_folder(f"{base}/current", prev))
-            current = latest_per_key(stored.unionByName(rows), "username", FETCH_ORDER)
-            history = merge_history(spark.read.parquet(batch_folder(f"{base}/history", prev)), rows)
-        current.write.mode("overwrite").parquet(batch_folder(f"{base}/current", batch_id))
-        history.write.mode("overwrite").parquet(batch_folder(f"{base}/history", batch_id))
-        (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").parquet(batch_folder(f"{base}/commits", batch_id)))
-
-    return start(bodies.writeStream.foreachBatch(process), checkpoint, available_now)
-
-
-def _last_commit(spark: SparkSession, base: str, before: int | None = None):
-    try:
-        commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/commits")
-    except AnalysisException:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("batch_id") < before)
-    return commits.agg(F.max("batch_id")).first()[0]
-
-
-def current_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed current-profile table (columns as profile_upsert)."""
-    last = _last_commit(spark, root.rstrip("/"))
-    table = spark.read.parquet(batch_folder(f"{root.rstrip('/')}/current", last))
-    return table.select(*PROFILE_COLUMNS, "response_id", "fetched_at")
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_bodies(spark, root, batch, batch_id)
 
-def profile_history_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed history (columns as profile_history)."""
-    last = _last_commit(spark, root.rstrip("/"))
-    table = spark.read.parquet(batch_folder(f"{root.rstrip('/')}/history", last))
-    return table.select("username", "valid_from", "valid_to",
-                        *[c for c in PROFILE_COLUMNS if c != "username"])
+    return start(bodies.writeStream.foreachBatch(merge), checkpoint, available_now)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("site_visits", "purchases", "transaction_files", "api_responses", "upload_events")
+TABLES = ("site_visits", "purchases", "transaction_files", "retried_files", "api_responses", "upload_events")
 
 
 def norm(v):

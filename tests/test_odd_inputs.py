@@ -6,7 +6,6 @@ from enrichkit.functions.json_text import object_shaped
 from enrichkit.operators.components import connected_components
 from enrichkit.plans.raw_files import classify_lines
 from enrichkit.plans.visits import approx_distinct_visitors_per_site
-from enrichkit.sources.files import scan_csv
 from enrichkit.sources.http import _fetch_one
 from enrichkit.sources.snapshot import write_snapshot
 
@@ -37,14 +36,6 @@ def test_empty_name_counts_as_a_visitor(spark):
     assert round(approx_distinct_visitors_per_site(visits).first()["approx_visitors"]) == 1
 
 
-def test_csv_with_other_column_order_is_refused(spark, tmp_path):
-    (tmp_path / "good.csv").write_text('txn_id,username,amount,txn_time\n1,"a ""b"" c",2.00,2026-01-05T10:11:12Z\n')
-    assert scan_csv(spark, str(tmp_path / "good.csv")).first()["username"] == 'a "b" c'
-    (tmp_path / "other.csv").write_text("username,txn_id,amount,txn_time\n5,1,2.00,2026-01-05T10:11:12Z\n")
-    with pytest.raises(Exception):
-        scan_csv(spark, str(tmp_path / "other.csv")).collect()
-
-
 def test_malformed_url_is_recorded():
     assert _fetch_one("http://localhost/a b", 1, 0, 0)[3].startswith("InvalidURL")
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from enrichkit.plans import audit, customers, profiles, raw_files, spend, uploads, visits
+from enrichkit.plans import attribution, audit, customers, profiles, raw_files, spend, uploads, visits
 from tests.helpers import assert_same
 
 CASES = [
@@ -49,6 +49,10 @@ CASES = [
     (raw_files.ingest_transaction_files_job, raw_files.INGEST_TRANSACTION_FILES_SQL),
     (raw_files.validate_transaction_files_job, raw_files.VALIDATE_TRANSACTION_FILES_SQL),
     (raw_files.amount_totals_from_files_job, raw_files.AMOUNT_TOTALS_FROM_FILES_SQL),
+    (raw_files.transaction_files_retry_dedup_job, raw_files.TRANSACTION_FILES_RETRY_DEDUP_SQL),
+    (attribution.purchases_with_profile_job, attribution.PURCHASES_WITH_PROFILE_SQL),
+    (attribution.spend_by_last_site_job, attribution.SPEND_BY_LAST_SITE_SQL),
+    (customers.validate_outputs_job, customers.VALIDATE_OUTPUTS_SQL),
 ]
 
 

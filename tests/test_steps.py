@@ -35,14 +35,6 @@ def test_upsert_in_batches_equals_all_at_once(spark, sf01, scratch):
     assert rows(spark.read.parquet(f"{scratch}/v3").select(*cols)) == want
 
 
-def test_history_merge_equals_rebuild(spark, sf01):
-    responses, early, late = _halves(spark, sf01)
-    stored = profiles.history_with_source(early)
-    merged = profiles.merge_history(stored, profiles.profiles_with_source(late))
-    rebuilt = profiles.history_with_source(responses)
-    assert rows(merged) == rows(rebuilt.select(*merged.columns))
-
-
 def test_totals_snapshot_from_each_format(spark, sf001, scratch):
     txns = read_table(spark, sf001, PURCHASES).select("txn_id", "username", "amount", "txn_time")
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

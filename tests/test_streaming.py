@@ -105,6 +105,7 @@ def test_hourly_windows(spark, scratch):
 
 
 def test_profile_tables_stream_equals_batch(spark, sf01, scratch):
+    from enrichkit.plans.profile_store import stored_history, stored_profiles
     from enrichkit.plans.profiles import profile_history, profile_upsert
     from enrichkit.sources.tables import API_RESPONSES, read_table
     from enrichkit.streaming import profiles as sp
@@ -116,8 +117,8 @@ def test_profile_tables_stream_equals_batch(spark, sf01, scratch):
         responses.where(cond).write.parquet(f"{scratch}/land/s{i}")
         sp.profile_tables_stream(spark, f"{scratch}/land", f"{scratch}/tables",
                                  f"{scratch}/ckpt").awaitTermination()
-    assert rows(sp.current_profiles(spark, f"{scratch}/tables")) == rows(profile_upsert(responses))
-    assert rows(sp.profile_history_table(spark, f"{scratch}/tables")) == rows(profile_history(responses))
+    assert rows(stored_profiles(spark, f"{scratch}/tables")) == rows(profile_upsert(responses))
+    assert rows(stored_history(spark, f"{scratch}/tables")) == rows(profile_history(responses))
 
 
 def test_one_file_per_batch_gives_the_same_results(spark, scratch):
