@@ -16,7 +16,7 @@ import sys
 
 from enrichkit.plans import attribution, audit, customers, profiles, raw_files, spend, uploads, visits
 
-MODULES = (visits, spend, profiles, customers, audit, uploads, raw_files)
+MODULES = (visits, spend, profiles, customers, attribution, audit, uploads, raw_files)
 
 
 def jobs() -> dict:

@@ -8,6 +8,8 @@ strict options and a check that the text ends where the object ends.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,3 +54,27 @@ def object_shaped(col) -> Column:
     marked = F.from_json(F.concat(F.lit("["), trimmed, F.lit(f",{LAST}]")), "array<string>", STRICT)
     return (trimmed.startswith("{") & trimmed.endswith("}")
             & F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1)) == LAST), F.lit(False)))
+
+
+# A number that the JSON reader would spell anew when it is asked for text: 38015.50, 1e5, -0.
+RESPELLED = r"[:,\[][ \t\r\n]*+(?:-?[0-9]++[.eE]|-0)"
+# A string, or a number outside of strings.
+SCALAR = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+)'
+
+
+def exact_numbers(col) -> Column:
+    """JSON text in which numbers are strings if some would lose their spelling, so that text fields keep it.
+
+    Damaged text can become sound this way, so its validity is judged on the original.
+    """
+    c = as_col(col)
+    return F.when(c.rlike(RESPELLED), F.regexp_replace(c, SCALAR, '"$1$2"')).otherwise(c)
+
+
+def without_strings_at(col, keys: Sequence[str]) -> Column:
+    """JSON text in which strings at any of ``keys`` are null, for fields that must be numbers.
+
+    Quotes inside a string are escaped, so only real keys can match.
+    """
+    c, key = as_col(col), rf'"({"|".join(keys)})"([ \t\r\n]*+:[ \t\r\n]*+)"'
+    return F.when(c.rlike(key), F.regexp_replace(c, key + r'[^"\\]*+(?:\\.[^"\\]*+)*+"', '"$1"$2null')).otherwise(c)

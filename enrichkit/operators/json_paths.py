@@ -57,6 +57,8 @@ def _walk(value, path: str, out: Counter) -> None:
         if isinstance(v, tuple) and len(v) == 2 and v[0] == "__obj__":
             out[(p, "object")] += 1
             for k, child in v[1]:
+                # Half of a surrogate pair can be escaped in JSON but is no text in UTF-8.
+                k = k if k.isascii() else k.encode("utf-8", "replace").decode()
                 stack.append((child, f"{p}.{k}" if p else k))
         elif isinstance(v, list):
             out[(p, "array")] += 1
@@ -108,8 +110,8 @@ def _survey_batches(batches):
 
 
 def json_path_survey(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per (path, json_type): documents holding it and total occurrences."""
+    """Per (path, json_type): documents holding it and total occurrences; every row of ``docs`` is a document."""
     per_doc = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
                .mapInPandas(_survey_batches, OUT_SCHEMA))
     return per_doc.groupBy("path", "json_type").agg(
-        F.countDistinct("doc_id").alias("documents"), F.sum("n").cast("long").alias("occurrences"))
+        F.count(F.lit(1)).alias("documents"), F.sum("n").cast("long").alias("occurrences"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrichkit.config import materialize
-from enrichkit.functions.json_text import CORRUPT, object_shaped, parse_strict
+from enrichkit.functions.json_text import CORRUPT, exact_numbers, object_shaped, parse_strict, without_strings_at
 from enrichkit.functions.keys import strip_digits
 from enrichkit.operators.components import connected_components
 from enrichkit.operators.nested import explode_records
@@ -39,11 +39,13 @@ def parse_bodies(responses: DataFrame, keep: list[str] | None = None) -> DataFra
     back into (and repeating) the parsing.
     """
     keep = list(keep if keep is not None else ["response_id"])
-    typed = responses.select(*keep, "body", object_shaped("body").alias("_shape"),
-                             parse_strict("body", DOCUMENT_SCHEMA).alias("_t"))
+    # Text fields keep the spelling of numbers, and whole-number fields take no strings.
+    spelled = responses.select(*keep, object_shaped("body").alias("_shape"),
+                               exact_numbers(without_strings_at("body", INTEGER_LEAVES)).alias("_text"))
+    typed = spelled.select(*keep, "_text", "_shape", parse_strict("_text", DOCUMENT_SCHEMA).alias("_t"))
     t_ok = F.col("_t").isNotNull() & F.col(f"_t.{CORRUPT}").isNull()
     checked = typed.select(*keep, "_shape", "_t", t_ok.alias("_t_ok"),
-                           F.when(~t_ok, parse_strict("body", ROOT_SCHEMA)).alias("_r"))
+                           F.when(~t_ok, parse_strict("_text", ROOT_SCHEMA)).alias("_r"))
     r_ok = F.col("_r").isNotNull() & F.col(f"_r.{CORRUPT}").isNull()
     raw = checked.select(
         *keep, "_t", "_t_ok", "_r",

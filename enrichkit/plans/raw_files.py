@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrichkit.config import materialize, new_work_dir
-from enrichkit.functions.json_text import CORRUPT, object_shaped, parse_strict
+from enrichkit.functions.json_text import CORRUPT, exact_numbers, object_shaped, parse_strict
 from enrichkit.functions.numeric import exact_sum, truncate_to_int
 from enrichkit.functions.timeparse import ISO_Z, SPACED, parse_utc_seconds
 from enrichkit.operators.aggregates import sum_by_key
@@ -65,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_key", "line_no", "line", is_csv.alias("_csv"), blank.alias("_blank"),
         F.when(is_csv & ~blank & F.col("line").rlike(CSV_LINE),
                F.array(*[F.regexp_extract("line", CSV_LINE, i + 1) for i in range(len(FIELDS))])).alias("_f"),
-        F.when(~is_csv & ~blank, parse_strict("line", LINE_SCHEMA)).alias("_j"))
+        F.when(~is_csv & ~blank, parse_strict(exact_numbers("line"), LINE_SCHEMA)).alias("_j"))
     json_ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & object_shaped("line"))
     shaped = split.select(
         "file_key", "line_no", "line", "_blank",
