@@ -143,10 +143,10 @@ def run_staged(spark: SparkSession, folder: str, out_dir: str, keep_count: bool
     snapshots; writing over any of them is refused."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
              ("site_counts", "amount_totals", "customer_profiles", "final_customers")}
-    write_snapshot(site_counts(read_table(spark, folder, SITE_VISITS)), paths["site_counts"])
-    write_snapshot(amount_totals(read_table(spark, folder, PURCHASES)), paths["amount_totals"])
+    write_snapshot(site_counts(read_table(spark, folder, SITE_VISITS)), paths["site_counts"], reads=[folder])
+    write_snapshot(amount_totals(read_table(spark, folder, PURCHASES)), paths["amount_totals"], reads=[folder])
     write_snapshot(customer_profiles(read_table(spark, folder, API_RESPONSES)),
-                   paths["customer_profiles"])
+                   paths["customer_profiles"], reads=[folder])
     final_from_snapshots(spark, paths["customer_profiles"], paths["site_counts"],
                          paths["amount_totals"], paths["final_customers"], keep_count)
     return paths["final_customers"]
@@ -205,10 +205,10 @@ def customer_end_to_end_snapshot(spark: SparkSession, folder: str, out_path: str
     """
     if intermediate_dir is None:
         final = customer_end_to_end(*_inputs(spark, folder))
-        write_snapshot(final, out_path)
+        write_snapshot(final, out_path, reads=[folder])
         return out_path
     staged = run_staged(spark, folder, intermediate_dir)
-    write_snapshot(scan_parquet(spark, staged), out_path, reads=[staged])
+    write_snapshot(scan_parquet(spark, staged), out_path, reads=[staged, folder])
     return out_path
 
 
@@ -218,15 +218,12 @@ def customer_end_to_end_raw_files_snapshot(spark: SparkSession, folder: str, out
     bad file lines; the lines are classified once for both outputs."""
     from enrichkit.plans.raw_files import classify_lines, quarantine_of, totals_of_good
     lines = read_table(spark, folder, TRANSACTION_FILES)
-    classified = classify_lines(lines).persist()
-    try:
-        quarantine_of(classified).write.mode("overwrite").parquet(quarantine_path)
-        final = final_customers(customer_profiles(read_table(spark, folder, API_RESPONSES)),
-                                site_counts(read_table(spark, folder, SITE_VISITS)),
-                                totals_of_good(classified))
-        write_snapshot(final, out_path)
-    finally:
-        classified.unpersist()
+    classified = materialize(classify_lines(lines), "classified-lines")
+    write_snapshot(quarantine_of(classified), quarantine_path, reads=[folder])
+    final = final_customers(customer_profiles(read_table(spark, folder, API_RESPONSES)),
+                            site_counts(read_table(spark, folder, SITE_VISITS)),
+                            totals_of_good(classified))
+    write_snapshot(final, out_path, reads=[folder])
 
 
 def final_from_snapshots(spark: SparkSession, profiles_path: str, counts_path: str,
@@ -251,7 +248,8 @@ def _inputs(spark, folder):
 
 
 def final_customers_job(spark, folder):
-    return customer_end_to_end(*_inputs(spark, folder))
+    """The final table as the join job writes it from the snapshots of the three jobs before it."""
+    return customer_pipeline_staged_job(spark, folder)
 
 
 def final_customers_with_count_job(spark, folder):

@@ -262,13 +262,9 @@ def customer_profiles_snapshot(responses: DataFrame, out_path: str, quarantine_p
     """Write flat profiles as a snapshot and invalid bodies (with response_id,
     status and raw body) to a quarantine; bodies are parsed once for both."""
     from enrichkit.sources.snapshot import write_snapshot
-    parsed = parse_bodies(responses, keep=["response_id", "http_status", "body"]).persist()
-    try:
-        write_snapshot(flatten_profiles(parsed), out_path)
-        write_snapshot(parsed.where(~F.col("valid")).select("response_id", "http_status", "body"),
-                       quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(parse_bodies(responses, keep=["response_id", "http_status", "body"]), "parsed-bodies")
+    write_snapshot(flatten_profiles(parsed), out_path)
+    write_snapshot(parsed.where(~F.col("valid")).select("response_id", "http_status", "body"), quarantine_path)
 
 
 def upsert_profiles(spark: SparkSession, current_path: str | None, batch_responses: DataFrame,

@@ -165,15 +165,12 @@ def amount_totals_without_retries(lines: DataFrame, quarantine_path: str | None
 def split_and_write(lines: DataFrame, good_path: str, quarantine_path: str) -> None:
     """Write good rows as a typed Parquet table and bad lines to a quarantine.
 
-    The line table is classified once and cached, so both outputs come from
+    The line table is classified once and written, so both outputs come from
     one pass over the input.
     """
-    classified = classify_lines(lines).persist()
-    try:
-        _good(classified).write.mode("overwrite").parquet(good_path)
-        _bad(classified).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = materialize(classify_lines(lines), "classified-lines")
+    _good(classified).write.mode("overwrite").parquet(good_path)
+    _bad(classified).write.mode("overwrite").parquet(quarantine_path)
 
 
 def amount_totals_from_files_snapshot(lines: DataFrame, totals_path: str, quarantine_path: str) -> None:
@@ -181,12 +178,9 @@ def amount_totals_from_files_snapshot(lines: DataFrame, totals_path: str, quaran
     ones, classifying every line once for both outputs; bad lines never fail
     the job."""
     from enrichkit.sources.snapshot import write_snapshot
-    classified = classify_lines(lines).persist()
-    try:
-        _bad(classified).write.mode("overwrite").parquet(quarantine_path)
-        write_snapshot(_totals(_good(classified)), totals_path)
-    finally:
-        classified.unpersist()
+    classified = materialize(classify_lines(lines), "classified-lines")
+    _bad(classified).write.mode("overwrite").parquet(quarantine_path)
+    write_snapshot(_totals(_good(classified)), totals_path)
 
 
 def transaction_files_retry_dedup_job(spark, folder):

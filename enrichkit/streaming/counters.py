@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.functions.numeric import exact_sum
 from enrichkit.operators.versions import latest_per_key
+from enrichkit.sources.stored import replace_table
 from enrichkit.streaming.common import (PURCHASE_SCHEMA, VISIT_SCHEMA, batch_folder, read_landing,
                                         start)
 
@@ -15,13 +16,14 @@ from enrichkit.streaming.common import (PURCHASE_SCHEMA, VISIT_SCHEMA, batch_fol
 def site_counts_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                        available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-user site counts kept in streaming state; the current counts are
-    rewritten to ``output`` after every micro-batch."""
+    """Per-user site counts kept in streaming state; after every
+    micro-batch a new state of the counts is written below ``output``, to be read
+    with :func:`enrichkit.sources.stored.current_table`."""
     rows = read_landing(spark, landing, VISIT_SCHEMA, max_files_per_trigger)
     counts = rows.groupBy("username").agg(F.count("site").alias("cnt"))
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        replace_table(batch, output, batch_id)
 
     return start(counts.writeStream.outputMode("complete").foreachBatch(rewrite),
                  checkpoint, available_now)

@@ -2,9 +2,9 @@
 
 Running per-user sums are a native streaming aggregate whose state lives
 in the checkpoint; sums stay exact decimals and are narrowed to 32 bits
-only when the final table is written.  After each micro-batch the whole
-final table is rewritten from the current sums and the (static) profiles
-and site counts.  Every row of every new file counts once; a file read
+only when the final table is written.  After each micro-batch a new state
+of the final table is written from the current sums and the (static) profiles
+and site counts; read it with :func:`enrichkit.sources.stored.current_table`.  Every row of every new file counts once; a file read
 before a restart is never read again.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from enrichkit.functions.numeric import exact_sum, truncate_to_int
 from enrichkit.plans.customers import final_customers
 from enrichkit.plans.uploads import DATA_PREFIX
+from enrichkit.sources.stored import replace_table
 from enrichkit.streaming.common import PURCHASE_SCHEMA, read_landing, start
 
 
@@ -39,7 +40,7 @@ def refresh_on_arrival(spark: SparkSession, bucket: str, profiles: DataFrame, co
     def rewrite(batch: DataFrame, batch_id: int) -> None:
         totals = batch.select("username", truncate_to_int("exact_total", "wrap").alias("total"))
         final = final_customers(profiles, counts, totals, keep_count=keep_count)
-        final.write.mode("overwrite").parquet(output)
+        replace_table(final, output, batch_id)
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(rewrite)
     return start(writer, checkpoint, available_now)

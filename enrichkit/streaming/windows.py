@@ -19,12 +19,12 @@ partials to finalise closing windows stays small.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.functions.numeric import exact_sum
+from enrichkit.sources.stored import read_if_there
 from enrichkit.streaming.common import PURCHASE_SCHEMA, batch_folder, read_landing, start
 
 HOUR_MICROS = 3_600_000_000
@@ -41,10 +41,8 @@ def _with_window(rows: DataFrame, lateness_hours: int) -> DataFrame:
 
 def _read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All per-batch outputs below ``root``; empty before the first batch wrote any."""
-    try:
-        return spark.read.option("recursiveFileLookup", "true").parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_there(spark, root, recursiveFileLookup="true")
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 PARTIALS = ("window_start timestamp, window_end timestamp, rows long, total decimal(28,2), "

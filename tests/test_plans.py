@@ -24,7 +24,7 @@ def test_partial_aggregation_before_shuffle(spark, sf001, capsys):
 
 
 def test_final_table_plan_is_jvm_only_and_drops_count_join(spark, sf001, capsys):
-    text = plan_text(customers.final_customers_job(spark, sf001), capsys)
+    text = plan_text(customers.customer_end_to_end_job(spark, sf001), capsys)
     assert "PythonUDF" not in text and "EvalPython" not in text and "MapInPandas" not in text
     assert "site_visits" not in text
     assert "purchases" in text and "api_responses" in text

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.plans.spend import amount_totals_dedup
 from enrichkit.plans.visits import site_counts
+from enrichkit.sources.stored import current_table
 from enrichkit.streaming import counters, refresh, windows
 from enrichkit.streaming.common import PURCHASE_SCHEMA, VISIT_SCHEMA
 from tests.helpers import rows
@@ -54,7 +55,7 @@ def test_site_counts_stream(spark, scratch):
     for day in ("2026-01-01", "2026-01-02", "2026-01-03"):
         visits.where(F.to_date("visited_at") == day).write.mode("append").parquet(land)
         counters.site_counts_stream(spark, land, out, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(out)) == rows(site_counts(visits))
+    assert rows(current_table(spark, out)) == rows(site_counts(visits))
     assert VISIT_SCHEMA.fieldNames() == visits.columns
 
 
@@ -74,7 +75,7 @@ def test_refresh_ignores_other_prefixes(spark, scratch):
         _land(df, f"{bucket}/src", keys)
         refresh.refresh_on_arrival(spark, bucket, profiles, counts, f"{scratch}/final",
                                    f"{scratch}/ckpt").awaitTermination()
-    final = {r["username"]: r["total"] for r in spark.read.parquet(f"{scratch}/final").collect()}
+    final = {r["username"]: r["total"] for r in current_table(spark, f"{scratch}/final").collect()}
     # every row counts, the replay of txn 1 included: 10.50 + 10.50
     assert final == {"ann": 21, "bob": 10, "zed": None}
     assert PURCHASE_SCHEMA.fieldNames() == df.columns
