@@ -4,7 +4,7 @@ It serves tokenizer files whose model drops white space, lower-cases and marks
 the end of each word with ``</w>``.  White space then separates a text into
 chunks that are encoded independently, so a text's ids are those of its chunks
 in a row.  Chunks and words repeat a lot; both are kept in tables of bounded
-size, which are emptied when full.
+size.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ BYTE_SPELLING = {b: chr(b) for b in PRINTABLE} | {
     b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 TABLE_SIZE = 400_000
+# Chunks vary more than words, for punctuation sticks to them.
+CHUNK_TABLE_SIZE = 1_000_000
 # Words up to this length share what is known of their common prefixes.
 SHARED = 40
 
@@ -53,16 +55,22 @@ def spelled(piece: str) -> str:
 
 
 class Table(dict):
-    """A dict that computes missing entries and starts anew when it is full."""
+    """A dict that computes missing entries and holds ``size`` of them at most.
+
+    When half of them are new, those before are set aside, and the next time
+    forgotten unless they were asked for in between.  So common entries stay.
+    """
 
     def __init__(self, make, size: int = TABLE_SIZE):
         super().__init__()
-        self.make, self.size = make, size
+        self.make, self.half, self.before = make, size // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self.size:
+        if len(self) >= self.half:
+            self.before = dict(self)
             self.clear()
-        self[key] = value = self.make(key)
+        value = self.before.pop(key, None)
+        self[key] = value = self.make(key) if value is None else value
         return value
 
 
@@ -73,7 +81,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.pieces = Table(self._piece)
-        self.chunks = Table(self._chunk)
+        self.chunks = Table(self._chunk, CHUNK_TABLE_SIZE)
 
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.chunks.__getitem__, chunks(text)))
