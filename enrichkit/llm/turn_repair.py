@@ -36,6 +36,8 @@ FOLLOWS = ({"s": SYSTEM, "u": USER}, {"u": USER}, {"a": ASSISTANT}, {"u": USER})
 FINAL = (NOTHING, ASSISTANT)
 ROLES = {"u": "user", "a": "assistant"}
 ENDINGS, WHITE = ".!?", " \t\n\x0b\x0c\r"
+# Turns whose paths one task searches, about.  The rows are so small that Spark would merge far too many.
+TURNS_PER_TASK = 20_000
 # Edits handed over at once.
 EDITS_AT_ONCE = 10_000
 
@@ -172,7 +174,8 @@ def repair(faults: DataFrame) -> DataFrame:
     initial = F.substring("role", 1, 1)
     rows = (faults.select(F.col("conv_id").cast("long").alias("conv_id"), "place",
                           F.when(initial.isin("s", "u", "a"), initial).otherwise("").alias("initial"), "fault")
-            .repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "initial", "fault"))
+            .repartition(faults.count() // TURNS_PER_TASK + 1, "conv_id").sortWithinPartitions("conv_id", "place")
+            .select("conv_id", "initial", "fault"))
     found = rows.mapInArrow(solve, "conv_id long, step long, edit string, place long, new_role string")
     own = faults.select(F.col("conv_id").alias("own_id"), F.col("place").alias("own_place"), "turn", "fault", "role", "text")
     # An inserted turn stands before a place but has none of its own.
