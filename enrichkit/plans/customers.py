@@ -112,7 +112,7 @@ def final_customers_changes(responses: DataFrame, purchases: DataFrame, earlier_
     ``profile_username``, gives the later one.  Bodies are parsed once for both.
     """
     rows = materialize(profiles_with_source(responses), "profile-rows")
-    until = F.to_timestamp(F.lit(f"{earlier_until}Z"), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    until = F.to_timestamp(F.lit(f"{earlier_until}Z"), "yyyy-MM-dd HH:mm:ssXXX")
     earlier = current_with_totals(rows.where(F.col("fetched_at") < until), purchases.where(F.col("landed_at") < until))
     return table_changes(earlier, current_with_totals(rows, purchases), "profile_username", {"total": "old_total"})
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from enrichkit.plans import customers, profile_store, profiles, purchase_days
 from enrichkit.sources.stored import last_run
-from tests.helpers import rows
+from enrichkit.sources.tables import API_RESPONSES, PURCHASES, read_table
+from tests.helpers import assert_same, rows
 
 SALES = [(1, "ann", 5, "2026-01-01", "2026-01-01", "f1"), (2, "bob", None, "2026-01-02", "2026-01-02", "f2"),
          (1, "ann", 5, "2026-01-01", "2026-01-03", "f3"), (3, None, 7, "2026-01-03", "2026-01-03", "f3")]
@@ -71,6 +72,12 @@ def test_changes_turn_the_earlier_table_into_the_later(spark):
     assert got == {("changed", "b", 2, None, 2), ("changed", "c", 3, "y", None), ("added", "d", None, None, None)}
 
 
+def test_changes_between_two_runs_match_reference_sql(spark, sf001):
+    until = "2026-04-01 00:00:00"
+    changes = customers.final_customers_changes(read_table(spark, sf001, API_RESPONSES), read_table(spark, sf001, PURCHASES), until)
+    assert_same(changes, sf001, customers.FINAL_CUSTOMERS_CHANGES_SQL.replace("{until}", until))
+
+
 def test_intermediates_stay_unless_all_outputs_are_valid(spark, sf001, monkeypatch):
     report, final = customers.run_validated(spark, sf001)
     left = lambda: sorted(os.listdir(os.path.dirname(final).removeprefix("file:")))
