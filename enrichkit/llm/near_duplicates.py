@@ -10,15 +10,16 @@ run.  Components of two texts agree with a probability equal to their
 similarity.  A run stops once its next arrival is later than all components'
 earliest.  Bands of components put similar texts into common buckets.
 
-Exact copies are one text from the start.  In each bucket a few texts, the
-leaders, are first compared with all others and then leave the bucket.  Buckets
-whose texts are then in one class are done, as most are, so their comparisons
-grow with the size of a bucket, not with its square.
-
-The others hold texts that are alike, but not near duplicates of a leader, such
-as much edited copies of one page.  They are dealt into parts of bounded size,
-and each two parts of a bucket meet in a task, which finds common runs through
-an index.  So no link between two classes is missed.
+Exact copies are one text from the start.  Each text is first compared with one
+leader, the text of its buckets that shares most buckets with others.  Buckets
+whose texts are then in one class are done, so these comparisons grow with the
+number of texts, not with the square of a group.
+
+The others hold texts that are alike, but not near duplicates of their leader,
+such as much edited copies of one page.  Texts with too many runs of their own
+to be a near duplicate of any other leave.  The rest are dealt into parts of
+bounded size, and each two parts of a bucket meet in a task, which finds common
+runs through an index.  So no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from enrichkit.config import materialize
-from enrichkit.llm.inputs import document_key, table, text_digest
+from enrichkit.llm.inputs import WORD, document_key, table, text_digest
 from enrichkit.llm.word_hashes import mixed, run_hashes, word_hashes, words_of
 from enrichkit.operators.components import connected_components
 
@@ -42,8 +43,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share no band with a probability of 3 in 100,000.
 BANDS, BAND_SIZE = 20, 4
-# Texts of a bucket that are compared with all others first.
-LEADERS = 8
+# Texts that are compared with a leader in one task.
+LED_TEXTS = 1_000
 # Characters in a part of a bucket; bounds what a task holds at once.
 PART_CHARS = 500_000
 # Words signed at once; bounds the memory of a Python worker.
@@ -129,7 +130,8 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     return total
 
 
-@functools.lru_cache(maxsize=2_000)
+# Rows come sorted by leader, so a few texts are enough.
+@functools.lru_cache(maxsize=8)
 def _recent_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     return weighted_runs(text)
 
@@ -157,10 +159,12 @@ def links_within(rows: pd.DataFrame) -> pd.DataFrame:
     totals = np.array([n.sum() for _, n in runs], dtype=float)
     once = totals == sizes
     label = pd.factorize(rows["class_key"].map(bytes))[0]
-    part, keys, links = rows["part"].to_numpy(), rows["text_key"].to_numpy(), []
-    partner = part == rows["high"].iloc[0]
-    for i in np.flatnonzero(part == rows["low"].iloc[0]):
-        wanted = partner & (label != label[i])
+    keys, links = rows["text_key"].to_numpy(), []
+    low, high = (rows["part"].to_numpy() == rows[side].iloc[0] for side in ("low", "high"))
+    # Texts of the largest class need no search of their own: the others find them.
+    largest = label == np.bincount(label).argmax()
+    for i in np.flatnonzero(~largest):
+        wanted = (high if low[i] else low & largest) & (label != label[i])
         if not wanted.any():
             continue
         own = ids[offsets[i]:offsets[i] + sizes[i]]
@@ -192,9 +196,12 @@ def _links_between_parts(buckets: DataFrame, held: DataFrame) -> DataFrame:
     ``buckets`` has ``bucket, text_key, class_key``; ``held`` has each text and its ``key``.
     """
     sizes = held.select(F.col("key").alias("text_key"), F.length("text").alias("chars"))
+    # Texts that are alike meet in several buckets, often with no others; one bucket of the same texts is enough.
+    same = [F.bit_xor(F.xxhash64("text_key", F.lit(i))).alias(f"same_{i}") for i in range(2)]
     parts = (buckets.join(sizes, "text_key").groupBy("bucket")
-             .agg(F.min("class_key").alias("least"), F.max("class_key").alias("most"), F.sum("chars").alias("chars"))
+             .agg(F.min("class_key").alias("least"), F.max("class_key").alias("most"), F.sum("chars").alias("chars"), *same)
              .where(F.col("least") != F.col("most"))
+             .groupBy("least", "most", "chars", "same_0", "same_1").agg(F.min("bucket").alias("bucket"))
              .select("bucket", F.ceil((F.col("chars") + 1) / PART_CHARS).alias("parts")))
     dealt = (buckets.join(parts, "bucket")
              .withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts")))
@@ -205,6 +212,56 @@ def _links_between_parts(buckets: DataFrame, held: DataFrame) -> DataFrame:
             .groupBy("bucket", "low", "high").applyInPandas(links_within, "src binary, dst binary").distinct())
 
 
+def _near_links(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """The near duplicates among ``text_key, leader``, as ``src, dst``.
+
+    A leader of many texts is dealt to several tasks, with as many of them each.
+    """
+    shares = pairs.groupBy("leader").agg(F.ceil(F.count("*") / LED_TEXTS).cast("int").alias("shares"))
+    texts = held.select("key", "text")
+    leaders = (shares.join(texts.select(F.col("key").alias("leader"), F.col("text").alias("a")), "leader")
+               .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares"))
+    led = (pairs.join(shares, "leader").withColumn("share", F.pmod(F.xxhash64("text_key"), "shares").cast("int"))
+           .join(texts.select(F.col("key").alias("text_key"), F.col("text").alias("b")), "text_key"))
+    return (led.join(leaders, ["leader", "share"]).where(near("a", "b"))
+            .select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
+
+
+def _undecided(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one class, with their ``class_key``."""
+    labelled = buckets.select("bucket", "text_key").join(
+        classes.select(F.col("node").alias("text_key"), F.col("component").alias("class_key")), "text_key")
+    mixed_ones = (labelled.groupBy("bucket").agg(F.min("class_key").alias("least"), F.max("class_key").alias("most"))
+                  .where("least != most").select("bucket"))
+    return labelled.join(mixed_ones, "bucket")
+
+
+def _runs_of(rows: DataFrame) -> DataFrame:
+    """Every distinct run of each text and its weight: ``key, run, weight``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column(1)):
+                runs, counts = weighted_runs(text.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column(0)[row].as_py()] * len(runs), pa.binary()), pa.array(runs.view(np.int64)),
+                     pa.array(counts.astype(np.int64))], ["key", "run", "weight"])
+
+    return rows.select("key", "text").mapInArrow(read, "key binary, run long, weight long")
+
+
+def _can_match(held: DataFrame) -> DataFrame:
+    """The keys of texts that share enough runs with the others to be a near duplicate of one.
+
+    The similarity of two texts is never above the share of either one's weight
+    that lies in common runs, so runs that one text alone holds tell it apart.
+    """
+    alone = (_runs_of(held).groupBy("run").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("weight").alias("weight"))
+             .where("n = 1").groupBy("key").agg(F.sum("weight").alias("alone")))
+    total = F.greatest(F.regexp_count("text", F.lit(WORD)) - (RUN_WORDS - 1), F.lit(1))
+    return (held.select("key", total.alias("total")).join(alone, "key", "left")
+            .where(F.coalesce("alone", F.lit(0)) <= (1 - SIMILARITY) * F.col("total") + 1e-6).select("key"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of near duplicates of each document.
 
@@ -216,27 +273,25 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = materialize(_signed(docs), "near-signatures")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands"))
     members = texts.select("text_key", "doc_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = materialize(members.join(shared, "bucket"), "near-buckets")
 
     # One copy of each text that has to be compared, found by its own id so that copies don't meet in a task.
     wanted = buckets.select(document_key(F.col("text_key")).alias("wanted")).distinct()
     held = materialize(_texts(docs, wanted), "near-texts")
-
-    # Leaders are the same texts in most buckets of a group, so that few pairs differ.
-    first = [F.min(F.struct(F.xxhash64("text_key", F.lit(i)), "text_key")) for i in range(LEADERS)]
-    leaders = buckets.groupBy("bucket").agg(F.array(*first).alias("leaders"))
-    led = materialize(buckets.join(leaders, "bucket"), "near-led")
-    pairs = (led.select("text_key", F.explode("leaders.text_key").alias("leader")).where(F.col("text_key") != F.col("leader"))
-             .select(F.least("leader", "text_key").alias("src"), F.greatest("leader", "text_key").alias("dst")).distinct())
-    links = materialize(pairs.join(held.select(F.col("key").alias("src"), F.col("text").alias("a")), "src")
-                        .join(held.select(F.col("key").alias("dst"), F.col("text").alias("b")), "dst")
-                        .where(near("a", "b")).select("src", "dst"), "near-links")
     nodes = held.select(F.col("key").alias("node"))
+
+    # The less a text of a group was edited, the more buckets it shares with others; that makes it their leader.
+    reach = buckets.groupBy("text_key").agg(F.sum("n").alias("reach"))
+    leaders = buckets.join(reach, "text_key").groupBy("bucket").agg(F.max(F.struct("reach", "text_key")).alias("leader"))
+    pairs = (buckets.join(leaders, "bucket").groupBy("text_key").agg(F.max("leader").alias("leader"))
+             .select("text_key", F.col("leader.text_key").alias("leader")).where("text_key != leader"))
+    links = materialize(_near_links(materialize(pairs, "near-pairs"), held), "near-links")
     classes = connected_components(nodes, links)
 
-    rest = (led.where(~F.exists("leaders", lambda x: x["text_key"] == F.col("text_key"))).select("bucket", "text_key")
-            .join(classes.select(F.col("node").alias("text_key"), F.col("component").alias("class_key")), "text_key"))
+    rest = materialize(_undecided(buckets, classes), "near-undecided")
+    open_texts = held.join(rest.select(F.col("text_key").alias("key")).distinct(), "key", "left_semi")
+    rest = materialize(rest.join(_can_match(open_texts).withColumnRenamed("key", "text_key"), "text_key"), "near-undecided")
     more = materialize(_links_between_parts(rest, held), "near-links")
     if not more.isEmpty():
         classes = connected_components(nodes, links.unionByName(more))
