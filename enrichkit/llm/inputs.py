@@ -26,6 +26,14 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def unused(name: str, rows: DataFrame) -> str:
+    """``name``, with underscores before it until ``rows`` has no such column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def text_digest() -> Column:
     """A digest that equal texts share; a null text counts as empty."""
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichkit.config import materialize
-from enrichkit.llm.inputs import WORD, table
+from enrichkit.llm.inputs import WORD, table, unused
 
 # Weights of the sources in the order of their names, repeated; and the size of the mix.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -160,12 +160,13 @@ def mix_sources(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
+    own, unit, copies, copy = (unused(name, docs) for name in ("own", "unit", "copies", "copy"))
     mix = mix_sources(docs).where("copies > 0").select(
-        F.struct("doc_id", "source", "size").alias("_unit"), F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
+        F.struct("doc_id", "source", "size").alias(unit), F.sequence(F.lit(1), F.col("copies")).alias(copies))
     # Structs are equal if their fields are, null ones included.
-    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source"), n_words().alias("size"))
-    return (docs.withColumn("_own", own).join(mix, F.col("_own") == F.col("_unit"))
-            .withColumn("_copy", F.explode("_copies")).select(*docs.columns))
+    named = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source"), n_words().alias("size"))
+    return (docs.withColumn(own, named).join(mix, F.col(own) == F.col(unit))
+            .withColumn(copy, F.explode(copies)).select(*docs.columns))
 
 
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:

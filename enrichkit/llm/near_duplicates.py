@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from enrichkit.config import materialize
-from enrichkit.llm.inputs import WORD, document_key, table, text_digest
+from enrichkit.llm.inputs import WORD, document_key, table, text_digest, unused
 from enrichkit.llm.word_hashes import mixed, run_hashes, word_hashes, words_of
 from enrichkit.operators.components import connected_components
 
@@ -308,10 +308,10 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id (null ids last), then digest."""
-    kept = (near_duplicate_classes(docs).groupBy("class_key")
-            .agg(F.min(document_key(F.col("text_key"))).alias("_kept")).select("_kept"))
-    return (docs.withColumn("_own", document_key()).join(kept, F.col("_own") == F.col("_kept"), "left_semi")
-            .dropDuplicates(["_own"]).select(*docs.columns))
+    own, key = unused("own", docs), unused("key", docs)
+    kept = near_duplicate_classes(docs).groupBy("class_key").agg(F.min(document_key(F.col("text_key"))).alias(key)).select(key)
+    return (docs.withColumn(own, document_key()).join(kept, F.col(own) == F.col(key), "left_semi")
+            .dropDuplicates([own]).select(*docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

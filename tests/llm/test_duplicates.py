@@ -92,6 +92,33 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert got == {(1, f"first\n{run}\nend"), (2, "other"), (3, "a\nb"), (4, "x\nx\nx"), (None, ""), (5, None), (5, "")}
 
 
+def test_lines_against_brute_force(spark):
+    # Lines made up for the test, few enough to repeat often; some are blank.
+    rng, run, least = random.Random(8), 3, 4
+    texts = [[rng.choice(["", " ", "a", "b", "c d", "e f g", "h i j k"]) for _ in range(rng.randrange(1, 15))] for _ in range(60)]
+    places = defaultdict(list)
+    for i, lines in enumerate(texts):
+        for size in range(1, run + 1):
+            for at in range(len(lines) - size + 1):
+                window = tuple(lines[at:at + size])
+                if sum(len(line.split()) for line in window) >= (1 if size == run else least):
+                    places[window].append((i, at))
+    gone = {(i, at + k) for window, found in places.items() for i, at in found
+            if i != found[0][0] or at >= found[0][1] + len(window) for k in range(len(window))}
+    want = ["\n".join(line for at, line in enumerate(lines) if (i, at) not in gone) for i, lines in enumerate(texts)]
+    docs = spark.createDataFrame([(i, "\n".join(lines), "own", "key", "gone") for i, lines in enumerate(texts)],
+                                 "doc_id long, text string, own string, key string, gone string")
+    got = without_repeated_lines(docs, run, least)
+    assert got.columns == docs.columns and [r.text for r in got.orderBy("doc_id").collect()] == want
+
+
+def test_blank_lines_alone_are_no_run_and_long_texts_work(spark):
+    long = "\n".join(f"line {i}" for i in range(30_000))
+    rows = [(0, "a\n\n\n\nb"), (1, "e f\n\n\n\ng"), (2, long), (3, long + "\nlast")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(without_repeated_lines(docs).collect()) == rows[:3] + [(3, "last")]
+
+
 def test_one_or_two_lines_of_many_words_count_as_a_run(spark):
     line = lambda seed, n: " ".join(words(seed, n))
     whole, most, half, rest, short = line(1, 50), line(2, 49), line(3, 30), line(4, 20), line(5, 19)
