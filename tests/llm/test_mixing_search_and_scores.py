@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from enrichkit.llm import vector_search
 from enrichkit.llm.chat import escape, format_conversations, read_back, unescape
 from enrichkit.llm.fingerprints import combined, fingerprints, likeness
 from enrichkit.llm.inputs import BYTE_TOKENIZER, tokenizer_path
@@ -28,18 +29,39 @@ def test_mix_meets_targets_in_small_groups(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
-def test_search_equals_brute_force(spark):
-    rng = np.random.default_rng(0)
-    vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))] + [(40, [0.5] * 8)] * 3 + [(7, None), (8, [None] * 8), (9, [float("nan")] * 8)]
-    held = whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
-    got = sorted(map(tuple, nearest(held.where("vec_id % 20 = 0"), held, 5).collect()))
-    sound = [(i, np.floor(64 * np.float32(v).astype(float)).astype(int)) for i, v in vectors if v and None not in v and np.isfinite(v).all()]
+def best_matches(vectors, k):
+    """Brute force over ``id, vector`` rows; every twentieth id asks."""
+    sound = [(i, np.floor(64 * np.float32(v).astype(float)).astype(int).astype(object)) for i, v in vectors
+             if v and None not in v and np.isfinite(v).all()]
     want = []
     for a, (i, v) in enumerate(sound):
         if i % 20 == 0:
-            best = sorted((-int(v @ u), j) for b, (j, u) in enumerate(sound) if b != a)[:5]
+            best = sorted((-int(v @ u), j) for b, (j, u) in enumerate(sound) if b != a and len(u) == len(v))[:k]
             want += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(best)]
-    assert got == sorted(want)
+    return sorted(want)
+
+
+def found_matches(spark, vectors, k):
+    held = whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    return sorted(map(tuple, nearest(held.where("vec_id % 20 = 0"), held, k).collect()))
+
+
+def test_search_equals_brute_force(spark):
+    rng = np.random.default_rng(0)
+    vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))] + [(40, [0.5] * 8)] * 3 + [(7, None), (8, [None] * 8), (9, [float("nan")] * 8)]
+    assert found_matches(spark, vectors, 5) == best_matches(vectors, 5)
+    assert found_matches(spark, vectors[-3:], 5) == []
+
+
+def test_search_over_many_cells_equals_brute_force(spark, monkeypatch):
+    # Clusters, one of them crowded, a few short vectors, and components of forty million.
+    for name, rows in (("CELL_ROWS", 40), ("BLOCK_ROWS", 60), ("GROUP_ROWS", 4)):
+        monkeypatch.setattr(vector_search, name, rows)
+    rng = np.random.default_rng(1)
+    middles = rng.normal(size=(8, 6)) * 5
+    vectors = [(i, (middles[max(0, i % 12 - 4)] + rng.normal(size=6) / 4).tolist()) for i in range(500)]
+    vectors += [(i, [float(i % 7), 1.0]) for i in range(600, 650)] + [(700, [4e7, 0.0, 0.0, 1.0, 0.0, 0.0]), (701, [3e7] + [1.0] * 5)]
+    assert found_matches(spark, vectors, 3) == best_matches(vectors, 3)
 
 
 def test_network_gradient_and_held_out_words():
