@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichkit.config import materialize
 from enrichkit.functions.keys import has_ascii_digit, loose_key, strip_digits
 from enrichkit.functions.numeric import exact_sum
 from enrichkit.plans.profiles import PROFILE_ROWS_CTE, customer_profiles
@@ -53,7 +54,7 @@ def join_key_audit(visits: DataFrame, purchases: DataFrame, responses: DataFrame
     facts = (visits.select(F.lit("site_visits").alias("source"), "username")
              .unionByName(purchases.select(F.lit("purchases").alias("source"), "username"))
              .groupBy("source", "username").agg(F.count(F.lit(1)).alias("rows")))
-    keys = profile_keys(responses)
+    keys = materialize(profile_keys(responses), "profile-keys")  # read twice below
     exact = keys.select(F.col("key").alias("username"), F.lit(True).alias("_exact"))
     loose = keys.select(loose_key("key").alias("_lk")).distinct().withColumn("_loose", F.lit(True))
     tagged = (facts.join(exact, "username", "left")

@@ -173,11 +173,9 @@ def profile_key_collisions(responses: DataFrame) -> DataFrame:
     names = (customer_profiles(responses).select("username")
              .where(F.col("username").isNotNull()).distinct()
              .withColumn("key", strip_digits("username")))
-    shared = (names.groupBy("key").agg(F.count(F.lit(1)).alias("profiles"))
-              .where(F.col("profiles") >= 2))
-    return (names.join(shared, "key", "left_semi")
-            .groupBy("key").agg(F.count(F.lit(1)).alias("profiles"),
-                                F.sort_array(F.collect_list("username")).alias("originals"))
+    return (names.groupBy("key").agg(F.count(F.lit(1)).alias("profiles"),
+                                     F.sort_array(F.collect_list("username")).alias("originals"))
+            .where(F.col("profiles") >= 2)
             .select(F.col("key").alias("username"), "profiles", "originals"))
 
 

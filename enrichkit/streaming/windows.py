@@ -9,9 +9,10 @@ batch id:
 * ``partials`` -- per window, this batch's on-time rows, their exact spend,
   its late rows and its greatest ``landed_at``;
 * ``late``     -- the late rows themselves (the side output);
-* ``closed``   -- windows that closed in this batch with their final on-time
-  figures.  A window closes once input has landed past its end plus the
-  lateness: no on-time row can reach it after that, so it is emitted once.
+* ``closed``   -- windows that closed in this batch with their on-time figures.
+  A window closes once input has landed past its end plus the lateness.  Files
+  that arrive out of order can still bring on-time rows after that; the window
+  is then emitted again, and :func:`closed_windows` reads the latest figures.
 
 Window bookkeeping is a few rows per hour of data, so reading the earlier
 partials to finalise closing windows stays small.
@@ -47,6 +48,7 @@ def _read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 PARTIALS = ("window_start timestamp, window_end timestamp, rows long, total decimal(28,2), "
             "late long, max_landed timestamp, batch_id long")
+CLOSED = "window_start timestamp, window_end timestamp, on_time_rows long, total decimal(28,2), batch_id long"
 
 
 def hourly_spend_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -87,16 +89,26 @@ def _emit_closed(spark: SparkSession, root: str, batch_id: int, lateness_hours:
     # A window closes once input landed past its end plus the lateness.  The
     # test is on window_end itself against constants, so it reaches the scan.
     lateness = lateness_hours * HOUR_MICROS
-    closing = F.col("window_end") < F.timestamp_micros(F.lit(now - lateness))
-    if before is not None:
-        closing = closing & (F.col("window_end") >= F.timestamp_micros(F.lit(before - lateness)))
+    ended = lambda landed_us: F.col("window_end") < F.timestamp_micros(F.lit(landed_us - lateness))
     # Filter before aggregating: only windows closing now are read past the
     # Parquet statistics, however long the stream has been running.
-    done = (partials.where(closing).groupBy("window_start", "window_end")
-            .agg(F.sum("rows").alias("on_time_rows"), F.sum("total").cast("decimal(28,2)").alias("total")))
+    changed = partials.where(ended(now) if before is None else ended(now) & ~ended(before))
+    if before is not None:
+        added = partials.where(ended(before) & (F.col("batch_id") == batch_id) & (F.col("rows") > 0))
+        changed = changed.unionByName(partials.where(ended(before)).join(added.select("window_end"), "window_end", "left_semi"))
+    done = (changed.groupBy("window_start", "window_end")
+            .agg(F.sum("rows").alias("on_time_rows"), F.sum("total").cast("decimal(28,2)").alias("total"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long")))
     done.write.mode("overwrite").parquet(batch_folder(f"{root}/closed", batch_id))
 
 
+def closed_windows(spark: SparkSession, output: str) -> DataFrame:
+    """Windows that have closed, each with the figures that were emitted last."""
+    emitted = _read_all(spark, f"{output.rstrip('/')}/closed", CLOSED)
+    latest = F.max_by(F.struct("on_time_rows", "total"), "batch_id").alias("latest")
+    return emitted.groupBy("window_start", "window_end").agg(latest).select("window_start", "window_end", "latest.*")
+
+
 def hourly_spend_result(spark: SparkSession, output: str) -> DataFrame:
     """Per window: on-time rows and spend, and late rows, from everything processed so far."""
     partials = _read_all(spark, f"{output.rstrip('/')}/partials", PARTIALS)

@@ -138,3 +138,8 @@ def test_one_file_per_batch_gives_the_same_results(spark, scratch):
            for r in windows.hourly_spend_result(spark, f"{scratch}/w").collect()}
     assert got == {"2026-01-01 10:00:00": (3, 1), "2026-01-01 11:00:00": (1, 0),
                    "2026-01-01 08:00:00": (0, 1), "2026-01-02 09:00:00": (0, 1)}
+    # The first file closed the window of 10 o'clock before the others brought its on-time rows.
+    closed = {str(r["window_start"]): (r["on_time_rows"], r["total"])
+              for r in windows.closed_windows(spark, f"{scratch}/w").collect()}
+    assert closed["2026-01-01 10:00:00"] == (3, Decimal("20.50"))
+    assert all(got[start][0] == rows for start, (rows, _) in closed.items())
