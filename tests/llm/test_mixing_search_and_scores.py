@@ -1,5 +1,7 @@
 """Mixing, vector search, toxicity, chat format and fingerprints, on rows made up for the test."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -99,6 +101,9 @@ def test_chat_round_trip(spark):
     path = tokenizer_path(BYTE_TOKENIZER)
     got = {r.conv_id: r for r in read_back(format_conversations(turns, path), path).collect()}
     assert (got[1].n_turns, got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (3, len(tricky) + 1, 2, 0)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got[1].turns_sha256 == digest(f"user\n{tricky}\nassistant\n{tricky}\nassistant\nb\n")
+    assert got[2].turns_sha256 == digest("a\nb\n\n\n\n") and got[1].loss_sha256 == digest(tricky + "b")
 
 
 def test_fingerprints_ignore_order_and_follow_edits(spark):
