@@ -3,9 +3,9 @@
 Spark's JSON functions read numbers by value, so ``10`` and ``10.0`` look
 alike; telling an integer from another number needs the token's spelling.
 Each task therefore walks its own documents with the standard ``json``
-parser (Arrow batches via ``mapInPandas``) and emits one row per (document,
-path, type) with its occurrence count; Spark then aggregates those rows
-across the cluster.  No document crosses a task boundary.
+parser and emits one row per (document, path, type) with its occurrence
+count; Spark then aggregates those rows across the cluster.  No document
+crosses a task boundary.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import json
 import sys
 from collections import Counter
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 # Ship this module's code with the task so executors need no install of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUT_SCHEMA = "doc_id long, path string, json_type string, n long"
+FOUND = "array<struct<path string, json_type string, n long>>"
 
 
 class _Int:
@@ -76,10 +75,10 @@ def _walk(value, path: str, out: Counter) -> None:
             out[(p, "null")] += 1
 
 
-def document_paths(text: str, decoder: json.JSONDecoder | None = None) -> Counter | None:
+def document_paths(text: str) -> Counter | None:
     """(path, type) occurrence counts of one document; None unless it is one JSON object."""
     try:
-        doc = (decoder or _decoder()).decode(text)
+        doc = _decoder().decode(text)
     except (ValueError, RecursionError):
         return None
     if not (isinstance(doc, tuple) and doc[0] == "__obj__"):
@@ -89,29 +88,17 @@ def document_paths(text: str, decoder: json.JSONDecoder | None = None) -> Counte
     return out
 
 
-def _survey_batches(batches):
-    decoder = _decoder()
-    for pdf in batches:
-        ids, paths, types, ns = [], [], [], []
-        for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
-            counts = document_paths(text, decoder) if isinstance(text, str) else None
-            if not counts:
-                continue
-            for (p, t), n in counts.items():
-                ids.append(int(doc_id))
-                paths.append(p)
-                types.append(t)
-                ns.append(n)
-        if ids:
-            yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"),
-                                "path": pd.Series(paths, dtype="object"),
-                                "json_type": pd.Series(types, dtype="object"),
-                                "n": pd.Series(ns, dtype="int64")})
+def _found(text: str | None) -> list[tuple[str, str, int]]:
+    counts = document_paths(text) if isinstance(text, str) else None
+    return [(path, kind, n) for (path, kind), n in (counts or {}).items()]
 
 
 def json_path_survey(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per (path, json_type): documents holding it and total occurrences; every row of ``docs`` is a document."""
-    per_doc = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-               .mapInPandas(_survey_batches, OUT_SCHEMA))
-    return per_doc.groupBy("path", "json_type").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("n").cast("long").alias("occurrences"))
+    """Per (path, json_type): documents holding it and total occurrences.
+
+    Every row of ``docs`` is a document of its own, also where ``id_col`` repeats.
+    """
+    # Without Arrow, whose batches gather tens of megabytes of long documents in each Python worker.
+    found = F.udf(_found, FOUND, useArrow=False)
+    return (docs.select(F.explode(found(text_col)).alias("found")).groupBy("found.path", "found.json_type")
+            .agg(F.count(F.lit(1)).alias("documents"), F.sum("found.n").cast("long").alias("occurrences")))

@@ -2,11 +2,14 @@
 
 import os
 import re
+import resource
 import sqlite3
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from enrichkit.operators import json_paths
 from enrichkit.plans.profiles import api_schema_drift
 from enrichkit.sources.tables import API_RESPONSES, read_table
 
@@ -41,3 +44,14 @@ def test_survey_matches_sqlite(spark, data_root, which):
     got = {(r["path"], r["json_type"]): (r["documents"], r["occurrences"])
            for r in api_schema_drift(responses).collect()}
     assert got == sqlite_survey(bodies)
+
+
+def test_long_documents_do_not_gather_in_a_worker(spark, monkeypatch):
+    monkeypatch.setitem(spark.sparkContext.environment, "FRESH_WORKER", "1")  # other tests' workers may be large
+    # In place of its paths, each document gives the most memory (KB) that its worker has taken so far.
+    monkeypatch.setattr(json_paths, "document_paths", lambda *_: {
+        ("", "object"): resource.getrusage(resource.RUSAGE_SELF).ru_maxrss})
+    docs = spark.range(0, 2_000, 1, 1).select("id", F.repeat(F.lit("x"), 200_000).alias("body"))
+    survey = json_paths.json_path_survey(docs, "id", "body").first()
+    assert survey.documents == 2_000
+    assert survey.occurrences / survey.documents < 150_000
