@@ -96,9 +96,12 @@ class WordEncoder:
 
 
 class PrefixCounter:
-    """Exact token counts of every prefix of a text, by dynamic programming.
+    """Exact token counts of every prefix of a text.
 
-    A byte-pair encoding is right exactly if each two neighbouring tokens, put
+    The prefixes of a usual word are encoded one by one and looked up from then
+    on.  For a long word that would take time in proportion to the square of
+    its length, so its prefixes are counted by dynamic programming.  A
+    byte-pair encoding is right exactly if each two neighbouring tokens, put
     together and encoded anew, come out as the same two.  So the last token of
     each prefix of a word is the one token that fits the last token of the
     shorter prefix before it, and the prefix has one token more than that.
@@ -112,12 +115,12 @@ class PrefixCounter:
         self.vocabulary = set(spec["model"]["vocab"])
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.rank = {tuple(m): i for i, m in enumerate(merges)}
+        self.model = Tokenizer.from_file(path).model
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.fits = Table(self._fits)
-        self.open = Table(lambda p: self._last(p, "", lambda i: self.open[p[:i]]))
-        self.closed = Table(lambda p: self._last(p, END, lambda i: self.open[p[:i]])[1])
+        self.closed = Table(lambda prefix: len(self.model.tokenize(prefix)))
         self.pieces = Table(self._piece)
-        self.chunks = Table(lambda chunk: np.array(self._chunk(chunk), "<u4").tobytes())
+        self.chunks = Table(lambda chunk: array("I", self._chunk(chunk)).tobytes())
 
     def counts(self, text: str) -> np.ndarray:
         """Element k is the number of tokens of the first k characters (0 to all) of ``text``.
@@ -183,14 +186,20 @@ class PrefixCounter:
             states.append(self._last(word, "", states.__getitem__, end))
         return [self._last(word, END, states.__getitem__, end)[1] for end in ends]
 
+    def _joined(self, pieces: list[str]) -> list[int]:
+        """Counts of each prefix of pieces in a row."""
+        out = []
+        for piece in pieces:
+            before = out[-1] if out else 0
+            out += [before + n for n in self.pieces[piece]] if before else self.pieces[piece]
+        return out
+
     def _plain(self, chunk: str) -> list[int]:
         """Counts of each prefix of a chunk in which no special token is recognised."""
+        if SIMPLE.fullmatch(chunk):
+            return self._joined(SIMPLE_PIECES.findall(chunk.lower()))
         lower = [c.lower() for c in chunk]
-        out, before = [], 0
-        for piece in PIECES.findall("".join(lower)):
-            inside = self.pieces[piece]
-            out += [before + n for n in inside]
-            before += inside[-1]
+        out = self._joined(PIECES.findall("".join(lower)))
         if len(out) > len(chunk):  # a few characters have two in lower case
             out = [out[i - 1] for i in np.cumsum([len(c) for c in lower])]
         return out
@@ -203,7 +212,7 @@ class PrefixCounter:
             before += (inside[found.start() - 1] if found.start() else 0) + 1
             out.append(before)
             chunk = chunk[found.end():]
-        return out + [before + n for n in self._plain(chunk)]
+        return out + [before + n for n in self._plain(chunk)] if out else self._plain(chunk)
 
 
 def white(codes: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from enrichkit.llm.inputs import WORD_TOKENIZER, tokenizer_path
 from enrichkit.llm.packing import lower_bound, pack_documents
 from enrichkit.llm.token_counts import longest_prefix, prefix_token_counts
+from enrichkit.llm.word_bpe import PrefixCounter
 
 TEXTS = ["", None, "can't 're 'll !'re we'd", "<|endoftext|>x!!<|endoftext|>'s", "İstanbul ΑΣ ñandú 한국어 日本語",
          "\x1c a\x1db\x85c　d", "x" * 90 + "!" * 9, "a b  c\n" * 2000]
@@ -35,6 +36,14 @@ def test_every_prefix_is_counted_exactly(docs, library):
     assert sorted(got) == sorted(want)
 
 
+def test_only_long_words_need_dynamic_programming(library):
+    counter = PrefixCounter(tokenizer_path(WORD_TOKENIZER))
+    for text, needed in (("Words, can't 12 ñandú", False), ("unusually" * 9, True)):
+        want = [len(library.encode(text[:k], add_special_tokens=False).ids) for k in range(len(text) + 1)]
+        assert counter.counts(text).tolist() == want
+        assert bool(counter.fits) == needed
+
+
 def test_longest_prefix_within_a_budget(docs, library):
     counted = prefix_token_counts(docs.where("doc_id = 1").where("text like 'a b%'"), tokenizer_path(WORD_TOKENIZER))
     end = counted.select(longest_prefix("prefix_tokens", 5)).first()[0]
