@@ -12,6 +12,7 @@ that it learns how far to trust evidence from texts it hasn't seen.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -32,13 +33,14 @@ LEAST_TEXTS = 4
 # Words scored at once; bounds the memory of a Python worker.
 SLICE_WORDS = 100_000
 # Windows read side by side; their states fit a processor's cache.
-PART_WINDOWS = 2_000
+PART_WINDOWS = 3_000
 PUNCTUATION = ".,;:!?()[]{}\"'`*_|<>-"
 
 
-def n_grams(word: str) -> set[str]:
-    """Beginnings of four to six characters, and all runs of five."""
-    return {f"^{word[:n]}" for n in (4, 5, 6) if len(word) >= n} | {word[i:i + 5] for i in range(len(word) - 4)}
+def n_grams(word: str) -> list[str]:
+    """Beginnings of four to six characters, and all runs of five; runs may repeat."""
+    marked = "^" + word
+    return [marked[:n] for n in range(5, min(len(marked), 7) + 1)] + [word[i:i + 5] for i in range(len(word) - 4)]
 
 
 def normal(word: str) -> str:
@@ -91,19 +93,31 @@ class Network:
                                for i in range(0, count, PART_WINDOWS)])
 
     def _score_part(self, x: np.ndarray) -> np.ndarray:
-        h, count = HIDDEN, len(x) - WINDOW + 1
+        h, count, half = HIDDEN, len(x) - WINDOW + 1, np.float32(0.5)
         # What attention pulls and what the output adds, for each step of each window.
         pull, adds = np.zeros((2, WINDOW, count), np.float32)
+        # What the state gives to both gates and to the candidate; the steps work in place.
+        past = np.empty((3 * h, count), np.float32)
+        gates, update, reset, candidate = past[:2 * h], past[:h], past[h:2 * h], past[2 * h:]
         for side, steps, own in (("ahead", range(WINDOW), slice(h)), ("back", range(WINDOW - 1, -1, -1), slice(h, None))):
             # Windows share the inputs of their words, so that each word is weighted once.
             given = np.ascontiguousarray((x @ self.weights[f"{side}_in"] + self.weights[f"{side}_bias"]).T)
-            recurrent = np.ascontiguousarray(self.weights[f"{side}_state"].T)
+            # A sigmoid is (1 + tanh(x / 2)) / 2: halve the weights once rather than the gates at each step.
+            given[:2 * h] *= half
+            recurrent = np.ascontiguousarray(self.weights[f"{side}_state"].T) * half
             state = np.zeros((h, count), np.float32)
             for t in steps:
-                past, step = recurrent @ state, given[:, t:t + count]
-                gates = sigmoid(step[:2 * h] + past[:2 * h])
-                candidate = np.tanh(step[2 * h:] + gates[h:] * past[2 * h:])
-                state = candidate + gates[:h] * (state - candidate)
+                np.matmul(recurrent, state, out=past)
+                gates += given[:2 * h, t:t + count]
+                np.tanh(gates, out=gates)
+                gates += 1
+                candidate *= reset
+                candidate += given[2 * h:, t:t + count]
+                np.tanh(candidate, out=candidate)
+                update *= half
+                state -= candidate
+                state *= update
+                state += candidate
                 pull[t] += self.weights["attend"][own] @ state
                 adds[t] += self.weights["out"][own] @ state
         share = np.exp(pull - pull.max(axis=0))
@@ -155,7 +169,7 @@ class Model:
     def _inputs(self, word: str) -> bytes:
         word = normal(word)
         evidence = [self.grams[g] for g in n_grams(word) if g in self.grams]
-        return np.array([self.words.get(word, 0), max(evidence, default=0)], np.float32).tobytes()
+        return array("f", (self.words.get(word, 0), max(evidence, default=0))).tobytes()
 
     def read(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs of texts end to end, with the first start of a window in each text and the one after its last.

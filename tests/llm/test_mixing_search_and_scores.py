@@ -66,6 +66,13 @@ def test_search_over_many_cells_equals_brute_force(spark, monkeypatch):
     assert found_matches(spark, vectors, 3) == best_matches(vectors, 3)
 
 
+def test_scores_are_those_of_the_pass_that_trains():
+    net, x = Network(), np.random.default_rng(3).normal(size=(WINDOW + 40, 2)).astype(np.float32)
+    windows = np.lib.stride_tricks.sliding_window_view(x, WINDOW, axis=0).transpose(2, 0, 1)
+    want = net._pool(net._read("ahead", windows), net._read("back", windows[::-1]))[-1]
+    assert net.score(x) == pytest.approx(want, abs=1e-6)
+
+
 def test_network_gradient_and_held_out_words():
     rng, net = np.random.default_rng(1), Network()
     net.weights = {k: v.astype(float) for k, v in net.weights.items()}
